@@ -22,7 +22,13 @@ from trendlake.functions.parse import (
     tag_count,
     text_length,
 )
-from trendlake.functions.keys import file_type_of_key, key_segment, region_of_key, date_of_key
+from trendlake.functions.keys import date_of_key, file_type_of_key, key_segment, region_of_key
+from trendlake.functions.documents import (
+    document_is_valid,
+    document_items,
+    item_category,
+    parse_document,
+)
 
 __all__ = [
     "audit_stamp",
@@ -30,11 +36,15 @@ __all__ = [
     "content_type",
     "date_of_key",
     "days_to_trend",
+    "document_is_valid",
+    "document_items",
     "engagement_rate",
     "engagement_tier",
     "file_type_of_key",
+    "item_category",
     "key_segment",
     "like_ratio",
+    "parse_document",
     "parse_flag",
     "parse_integer",
     "parse_publish_time",

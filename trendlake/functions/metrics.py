@@ -25,14 +25,15 @@ def engagement_rate(likes="likes", dislikes="dislikes", comments="comment_count"
 
     With views > 0 a NULL counter gives NULL.  The division comes before the
     multiplication, so the value matches a step-by-step computation exactly.
+    Counters are summed as doubles: exact below 2**53 and never overflowing.
     """
-    likes, dislikes, comments, views = map(_col, (likes, dislikes, comments, views))
+    likes, dislikes, comments, views = (_col(c).cast("double") for c in (likes, dislikes, comments, views))
     return F.when(views > 0, (likes + dislikes + comments) / views * 100).otherwise(F.lit(0.0))
 
 
 def like_ratio(likes="likes", dislikes="dislikes") -> Column:
     """``likes / (likes + dislikes) * 100`` when the sum is positive, else 0.0 (also for NULLs)."""
-    likes, dislikes = _col(likes), _col(dislikes)
+    likes, dislikes = _col(likes).cast("double"), _col(dislikes).cast("double")
     total = likes + dislikes
     return F.when(total > 0, likes / total * 100).otherwise(F.lit(0.0))
 

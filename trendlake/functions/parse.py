@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: A counter or id: optional spaces, an optional minus sign, digits, and an
 #: optional fractional part that is dropped.
-INTEGER_TEXT = r"^ *(-?[0-9]+)(\.[0-9]+)? *$"
+INTEGER_TEXT = r"^ *(-?[0-9]+)(\.[0-9]+)? *\z"
 
 #: Spellings of a true flag and of a false flag, compared trimmed and lower-cased.
 TRUE_WORDS = ["t", "true", "y", "yes", "1"]
@@ -23,7 +23,7 @@ FALSE_WORDS = ["f", "false", "n", "no", "0"]
 TRENDING_DATE_TEXT = r"^(?s)[0-9]{2}.[0-9]{2}.[0-9]{2}"
 
 #: The only accepted publish time form, e.g. 2024-01-07T23:30:00.000Z.
-PUBLISH_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+PUBLISH_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 PUBLISH_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 #: Tag text that stands for "no tags".
@@ -46,7 +46,7 @@ def parse_integer(c: Column | str, type_name: str = "bigint") -> Column:
 
 def parse_flag(c: Column | str) -> Column:
     """Boolean of a yes/no text, ignoring case and surrounding white space."""
-    word = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    word = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""))
     return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
 
 

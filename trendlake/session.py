@@ -13,33 +13,29 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the session options the jobs expect (UTC display, AQE, skew joins)."""
+    """Set the session options the jobs expect (UTC display, adaptive execution, skew joins)."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Intermediate tables and streaming checkpoints live below it, so that they
-    survive the loss of any executor.  The setting must be present.
+    Intermediate tables, landing zones and streaming checkpoints of a run live
+    below it, so that they survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below :func:`shared_root` for one run."""
+    """A fresh, uniquely named folder path below :func:`shared_root` for one run."""
     return f"{shared_root(spark)}/trendlake-{name}-{uuid.uuid4().hex[:12]}"
