@@ -81,8 +81,17 @@ def dedupe_trending_rows(valid: DataFrame, key: list[str] | None = None,
     return valid.groupBy(*key).agg(best).select(*key, *[F.col(f"best.{c}").alias(c) for c in order + rest])
 
 
-def clean_columns(deduped: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Typed, trimmed and measured columns of deduplicated valid rows, as ``trending_videos``."""
+#: Columns of a staged row that say where it came from.
+LINEAGE = ["file_key", "ingestion_date"]
+
+
+def clean_columns(deduped: DataFrame, now: dt.datetime | None = None,
+                  keep_lineage: bool = False) -> DataFrame:
+    """Typed, trimmed and measured columns of deduplicated valid rows, as ``trending_videos``.
+
+    With ``keep_lineage`` the ``file_key`` and ``ingestion_date`` of each row
+    follow the 24 table columns, for upserts that rank copies by them.
+    """
     trending_date = parse_trending_date("trending_date")
     tags = parse_tags("tags")
     df = deduped.withColumns(
@@ -108,16 +117,15 @@ def clean_columns(deduped: DataFrame, now: dt.datetime | None = None) -> DataFra
             "month": F.month("parsed_date"),
         }
     )
-    return df.drop("trending_date").withColumnRenamed("parsed_date", "trending_date").select(
-        TRENDING_VIDEOS_COLUMNS
-    )
+    columns = TRENDING_VIDEOS_COLUMNS + (LINEAGE if keep_lineage else [])
+    return df.drop("trending_date").withColumnRenamed("parsed_date", "trending_date").select(columns)
 
 
-def clean_trending(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_trending(raw: DataFrame, now: dt.datetime | None = None, keep_lineage: bool = False) -> DataFrame:
     """Raw trending rows to the 24-column ``trending_videos`` table.
 
     Rows with an unparseable trending date are kept with NULL date, year and
     month.  ``now`` fixes ``processed_at``; by default it is the run time.
     """
     valid = filter_valid_rows(cast_metrics(raw))
-    return clean_columns(dedupe_trending_rows(valid), now)
+    return clean_columns(dedupe_trending_rows(valid), now, keep_lineage)
