@@ -49,13 +49,35 @@ def duckdb_rows(folder: str, sql: str):
     return cols, Counter(tuple(canonical(x) for x in r) for r in rel.fetchall())
 
 
+def close(a, b, rel=1e-6) -> bool:
+    """Equal values, with floats compared to a relative tolerance (summation order varies)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def residue_matches(only_a: list, only_b: list) -> bool:
+    """True when the rows left over on each side pair up within float tolerance."""
+    if len(only_a) != len(only_b):
+        return False
+    remaining = list(only_b)
+    for row in only_a:
+        match = next((i for i, other in enumerate(remaining) if close(row, other)), None)
+        if match is None:
+            return False
+        remaining.pop(match)
+    return True
+
+
 def diff(spark_df, folder: str, sql: str, drop=()):
     """Empty string when equal, else a short description of the difference."""
     scols, srows = spark_rows(spark_df, drop)
     dcols, drows = duckdb_rows(folder, sql)
     if scols != list(dcols):
         return f"columns differ: {scols} vs {list(dcols)}"
-    if srows == drows:
+    if srows == drows or residue_matches(list((srows - drows).elements()), list((drows - srows).elements())):
         return ""
     only_s = list((srows - drows).elements())[:3]
     only_d = list((drows - srows).elements())[:3]
