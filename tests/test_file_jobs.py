@@ -144,3 +144,17 @@ def test_category_stream_rebuilds_both_tables(spark, work_dir):
     assert [(r.category_id, r.category_title, r.is_assignable) for r in mapping] == [(10, "Musik", False)]
     assert tables.read_table(spark, out, "global_categories").count() == 1
     assert tables.read_table(spark, out, "category_documents").count() == 2
+
+
+def test_routing_and_skipped_records_partition_all_records(spark, small):
+    from trendlake.operators import files
+    from trendlake.sources import inputs
+
+    notices = inputs.file_notices(spark, small)
+    records = files.notice_records(notices)
+    routed = files.route_file_events(notices)
+    skipped = files.skipped_file_events(notices)
+    kept = records.where((F.col("byte_size") != 0) & F.col("object_key").rlike(r"^(csv/.*\.csv|json/.*\.json)$"))
+    assert routed.count() == kept.select("object_key").distinct().count()
+    assert skipped.count() + kept.count() == records.count()
+    assert {r.reason for r in skipped.collect()} <= {"empty", "unsupported"}

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions import (
@@ -119,3 +119,25 @@ def build_categories(docs: DataFrame, now: dt.datetime | None = None) -> tuple[D
     """Raw documents to both category tables: ``(category_mapping, global_categories)``."""
     mapping = build_category_mapping(normalize_category_docs(docs), now)
     return mapping, build_global_categories(mapping, now)
+
+
+def category_title_changes(landed: DataFrame) -> DataFrame:
+    """Each change of a category's title between consecutive documents of its region.
+
+    A document that repeats an id contributes its smallest title for it.  The
+    window spans one region and category id, which holds one row per document.
+    """
+    titles = flatten_categories(landed).groupBy("region", "category_id", "ingestion_date").agg(
+        F.min("category_title").alias("category_title")
+    )
+    history = Window.partitionBy("region", "category_id").orderBy("ingestion_date")
+    with_previous = titles.withColumns(
+        {
+            "previous_title": F.lag("category_title").over(history),
+            "previous_day": F.lag("ingestion_date").over(history),
+        }
+    )
+    changed = F.col("previous_day").isNotNull() & ~F.col("previous_title").eqNullSafe(F.col("category_title"))
+    return with_previous.where(changed).select(
+        "region", "category_id", "previous_day", "previous_title", "ingestion_date", "category_title"
+    )

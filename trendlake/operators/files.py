@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions import (
+    clean_text,
     date_of_key,
     file_type_of_key,
     parse_integer,
@@ -118,6 +119,27 @@ def file_quality_report(trend_rows: DataFrame, raw_files: DataFrame) -> DataFram
     )
 
 
+def channel_name_variants(trend_rows: DataFrame) -> DataFrame:
+    """Channels whose raw names differ only by surrounding spaces, per region.
+
+    Cleaning trims the spaces, so these variants merge into one channel; the
+    row count per channel shows how much that changes channel counts.
+    """
+    named = trend_rows.where(F.col("channel_title").isNotNull()).select(
+        "region", F.col("channel_title").alias("raw_name"), clean_text("channel_title").alias("channel_title")
+    )
+    per_name = named.groupBy("region", "channel_title", "raw_name").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        per_name.groupBy("region", "channel_title")
+        .agg(
+            F.array_sort(F.collect_list("raw_name")).alias("raw_names"),
+            F.count(F.lit(1)).alias("variant_count"),
+            F.sum("rows").alias("row_count"),
+        )
+        .where(F.col("variant_count") > 1)
+    )
+
+
 def late_arrivals(trend_rows: DataFrame) -> DataFrame:
     """Rows and distinct videos per region and landing lag in days; repeats are counted."""
     trending = parse_trending_date("trending_date")

@@ -37,22 +37,19 @@ def percent_of(part: Column, whole: Column) -> Column:
     return part.cast("double") / whole.cast("double") * 100
 
 
-def mean(c: str) -> Column:
-    return F.avg(c).alias(f"avg_{c}")
-
-
 def top_trending_by_region(enriched: DataFrame, as_of: dt.date = TOP_TRENDING_AS_OF,
                            k: int = TOP_TRENDING_K, days: int = TOP_TRENDING_DAYS) -> DataFrame:
     """Each region's daily top ``k`` for trending days on or after ``as_of - days``.
 
-    The day bound also bounds ``year``, so a partitioned table prunes whole
-    year folders.  NULL dates are dropped.  Sorted by region, day descending, rank.
+    The day bound also bounds ``year`` and ``month``, so a partitioned table
+    prunes whole partition folders.  NULL dates are dropped.  Sorted by
+    region, day descending, rank.
     """
     since = as_of - dt.timedelta(days=days)
+    year, month = F.col("year"), F.col("month")
+    in_months = (year > since.year) | ((year == since.year) & (month >= since.month))
     rows = enriched.where(
-        (F.col("year") >= since.year)
-        & (F.col("trending_date") >= F.lit(since))
-        & (F.col("trending_rank") <= k)
+        in_months & (F.col("trending_date") >= F.lit(since)) & (F.col("trending_rank") <= k)
     )
     return rows.select(
         "region", "trending_rank", "title", "channel_title", "category_title", "views", "likes",

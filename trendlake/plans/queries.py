@@ -308,6 +308,21 @@ def route_file_events(spark: SparkSession, folder: str) -> DataFrame:
     return files.route_file_events(inputs.file_notices(spark, folder))
 
 
+def skipped_file_events(spark: SparkSession, folder: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return files.skipped_file_events(inputs.file_notices(spark, folder))
+
+
+def channel_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return files.channel_name_variants(_raw(spark, folder))
+
+
+def category_title_changes(spark: SparkSession, folder: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    docs = categories.normalize_category_docs(inputs.category_docs(spark, folder))
+    return categories.category_title_changes(docs)
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return count_stages(raw, inputs.category_docs(spark, folder))

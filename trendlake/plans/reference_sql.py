@@ -422,6 +422,25 @@ SELECT object_key, arg_max(bucket, (received_at, byte_size)) AS bucket,
          AS file_date
 FROM routed WHERE byte_size <> 0 AND file_type IS NOT NULL GROUP BY object_key"""
 
+CHANNEL_NAME_VARIANTS = """
+SELECT region, channel_title, list_sort(list(raw_name)) AS raw_names, count(*) AS variant_count,
+       CAST(sum(n) AS BIGINT) AS row_count
+FROM (SELECT region, trim(channel_title, ' ') AS channel_title, channel_title AS raw_name, count(*) AS n
+      FROM trend_rows WHERE channel_title IS NOT NULL GROUP BY ALL)
+GROUP BY region, channel_title HAVING count(*) > 1"""
+
+CATEGORY_TITLE_CHANGES = f"""WITH {MAPPING_ROWS.lstrip()},
+titles AS (
+  SELECT region, category_id, ingestion_date, min(category_title) AS category_title
+  FROM candidates GROUP BY ALL
+),
+history AS (
+  SELECT *, lag(category_title) OVER w AS previous_title, lag(ingestion_date) OVER w AS previous_day
+  FROM titles WINDOW w AS (PARTITION BY region, category_id ORDER BY ingestion_date)
+)
+SELECT region, category_id, previous_day, previous_title, ingestion_date, category_title
+FROM history WHERE previous_day IS NOT NULL AND previous_title IS DISTINCT FROM category_title"""
+
 #: Reference SQL of each job without a run-time column, by job name.
 BY_QUERY = {
     "cast_metrics": CAST_METRICS,
@@ -460,6 +479,8 @@ BY_QUERY = {
     "content_type": CONTENT_TYPE,
     "stage_row_counts": STAGE_ROW_COUNTS,
     "route_file_events": ROUTE_FILE_EVENTS,
+    "channel_name_variants": CHANNEL_NAME_VARIANTS,
+    "category_title_changes": CATEGORY_TITLE_CHANGES,
 }
 
 #: Reference SQL of the jobs with an audit column, which the statement leaves out.
