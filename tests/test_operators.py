@@ -123,3 +123,24 @@ def test_result_does_not_depend_on_input_partitioning(spark, small):
     one = clean.clean_trending(raw.coalesce(1), now=dt.datetime(2024, 1, 1))
     many = clean.clean_trending(raw.repartition(7, "title"), now=dt.datetime(2024, 1, 1))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_bucketed_ranks_equal_plain_windows(spark, small):
+    from trendlake.operators import ranking
+    from trendlake.sources import inputs
+
+    docs = categories.normalize_category_docs(inputs.category_docs(spark, small))
+    mapping = categories.build_category_mapping(docs)
+    cleaned = clean.clean_trending(inputs.trend_rows(spark, small))
+    cols = ["region", "trending_date", "category_title", "video_id", "views",
+            "trending_rank", "category_rank", "views_percentile"]
+    plain = enrich.enrich_trending(cleaned, mapping).select(cols)
+
+    every_day_split = ranking.bucketed_daily_ranks(enrich.join_categories(cleaned, mapping), buckets=4)
+    assert plain.exceptAll(every_day_split.select(cols)).count() == 0
+    assert every_day_split.select(cols).exceptAll(plain).count() == 0
+
+    hot = ranking.find_hot_days(cleaned.select(*ranking.DAY), max_rows=3)
+    assert hot
+    mixed = enrich.enrich_trending(cleaned, mapping, hot_days=hot).select(cols)
+    assert mixed.exceptAll(plain).count() == 0 and plain.exceptAll(mixed).count() == 0

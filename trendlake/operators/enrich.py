@@ -27,6 +27,7 @@ from trendlake.functions import (
     publish_hour,
     views_per_day,
 )
+from trendlake.operators import ranking
 from trendlake.operators.joins import lookup_join
 from trendlake.schemas import ENRICHED_TRENDING_COLUMNS
 
@@ -72,25 +73,25 @@ def add_channel_trending_count(df: DataFrame) -> DataFrame:
     return lookup_join(df, channel_trending_counts(df), CHANNEL, "left", null_safe=True, measure=False)
 
 
-def add_daily_ranks(df: DataFrame) -> DataFrame:
+def add_daily_ranks(df: DataFrame, hot_days: list[tuple] | None = None) -> DataFrame:
     """Trending rank and views percentile per region and day, then the category rank.
 
-    NULL dates form one group, and so do NULL titles.
+    NULL dates form one group, and so do NULL titles.  Days listed in
+    ``hot_days`` are ranked in view-range buckets (see :mod:`ranking`).
     """
-    df = df.withColumns(
-        {
-            "trending_rank": F.row_number().over(by_views_desc(*DAY)),
-            "views_percentile": F.percent_rank().over(Window.partitionBy(*DAY).orderBy("views")),
-        }
-    )
-    return df.withColumn("category_rank", F.row_number().over(by_views_desc(*DAY_CATEGORY)))
+    return ranking.daily_ranks(df, by_views_desc, hot_days)
+
 
+def enrich_trending(clean: DataFrame, mapping: DataFrame, now: dt.datetime | None = None,
+                    hot_days: list[tuple] | None = None) -> DataFrame:
+    """Clean facts and the category mapping to ``enriched_trending``.
 
-def enrich_trending(clean: DataFrame, mapping: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Clean facts and the category mapping to ``enriched_trending``."""
+    ``hot_days`` are the region-days too large for one task
+    (:func:`trendlake.operators.ranking.find_hot_days`); none by default.
+    """
     df = add_timing(join_categories(clean, mapping))
     df = add_channel_trending_count(df)
-    df = add_daily_ranks(df)
+    df = add_daily_ranks(df, hot_days)
     df = df.withColumns(
         {
             "engagement_tier": engagement_tier(),

@@ -30,7 +30,7 @@ from trendlake.functions import (
     text_length,
     views_per_day,
 )
-from trendlake.operators import categories, clean, enrich, files, reports
+from trendlake.operators import categories, clean, enrich, files, ranking, reports
 from trendlake.operators.monitor import stage_row_counts as count_stages
 from trendlake.schemas import FLAG_COLUMNS
 from trendlake.session import apply_recommended_conf
@@ -54,9 +54,16 @@ def category_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return categories.build_category_mapping(docs)
 
 
+def hot_days(spark: SparkSession, folder: str) -> list[tuple]:
+    """Region-days too large for one task, counted on the raw rows (an upper bound of clean rows)."""
+    raw = _raw(spark, folder)
+    return ranking.find_hot_days(raw.select("region", parse_trending_date("trending_date").alias("trending_date")))
+
+
 def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ``enriched_trending`` rows of all raw rows and documents."""
-    return enrich.enrich_trending(clean_rows(spark, folder), category_mapping(spark, folder))
+    return enrich.enrich_trending(clean_rows(spark, folder), category_mapping(spark, folder),
+                                  hot_days=hot_days(spark, folder))
 
 
 # Cleaning steps ------------------------------------------------------------
@@ -194,7 +201,8 @@ def channel_trending_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def views_percentile(spark: SparkSession, folder: str) -> DataFrame:
     enriched = enrich.add_daily_ranks(
-        enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
+        enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder)),
+        hot_days(spark, folder),
     )
     return enriched.select("region", "trending_date", "views", "views_percentile").distinct()
 
