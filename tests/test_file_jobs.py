@@ -158,3 +158,47 @@ def test_routing_and_skipped_records_partition_all_records(spark, small):
     assert routed.count() == kept.select("object_key").distinct().count()
     assert skipped.count() + kept.count() == records.count()
     assert {r.reason for r in skipped.collect()} <= {"empty", "unsupported"}
+
+
+def test_staged_listing_routes_without_reading_contents(spark, work_dir):
+    from trendlake.sources.staging import list_staged_files
+
+    root = work_dir.split("://")[-1]
+    staged_zone(root)
+    listed = {r.file_key: r for r in list_staged_files(spark, root).collect()}
+    assert listed["csv/US/2024-01-15/USvideos-000.csv"].file_type == "csv"
+    assert listed["other/notes.txt"].file_type is None
+    assert listed["json/US/2024-01-15/stray.csv"].file_type is None
+    assert listed["json/DE/2024-01-15/DE_category_id.json"].region == "DE"
+    assert {r.region for r in list_staged_files(spark, root, ["GB"]).collect()} == {"GB"}
+
+
+def notice(notice_id, key, size):
+    # A made-up object-created notification for the test.
+    record = {"eventName": "ObjectCreated:Put", "s3": {"bucket": {"name": "raw"}, "object": {"key": key, "size": size}}}
+    return (notice_id, "2024-01-15 05:00:00", json.dumps({"Records": [record]}))
+
+
+def test_dispatch_hands_each_routed_file_over_once(spark, work_dir):
+    from trendlake.plans.routing import dispatch_file_events
+
+    root = work_dir.split("://")[-1]
+    staged_zone(f"{root}/raw")
+    notices = spark.createDataFrame(
+        [
+            notice("a1", "csv/US/2024-01-15/USvideos-000.csv", 10),
+            notice("a1", "csv/US/2024-01-15/USvideos-000.csv", 10),
+            notice("b2", "json/US/2024-01-15/US_category_id.json", 10),
+            notice("c3", "csv/US/empty.csv", 0),
+            notice("d4", "other/notes.txt", 5),
+        ],
+        "notice_id string, received_at string, body string",
+    ).withColumn("received_at", F.to_timestamp("received_at"))
+    first = dispatch_file_events(spark, notices, f"{root}/raw", f"{root}/tables")
+    assert sorted(r.file_type for r in first.collect()) == ["csv", "json"]
+    again = dispatch_file_events(spark, notices, f"{root}/raw", f"{root}/tables")
+    assert again.count() == 0
+    facts = tables.read_table(spark, f"{root}/tables", "trending_videos")
+    assert sorted(r.video_id for r in facts.collect()) == ["v1", "v2"]
+    mapping = tables.read_table(spark, f"{root}/tables", "category_mapping").collect()
+    assert [(r.region, r.category_id, r.category_title) for r in mapping] == [("US", 10, "Music")]
