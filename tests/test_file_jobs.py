@@ -202,3 +202,30 @@ def test_dispatch_hands_each_routed_file_over_once(spark, work_dir):
     assert sorted(r.video_id for r in facts.collect()) == ["v1", "v2"]
     mapping = tables.read_table(spark, f"{root}/tables", "category_mapping").collect()
     assert [(r.region, r.category_id, r.category_title) for r in mapping] == [("US", 10, "Music")]
+
+
+def test_registration_merges_added_columns_and_finds_new_partitions(spark, work_dir):
+    from trendlake.schemas import TABLE_PARTITIONS
+
+    def small_table(name, extra=False, region="US"):
+        cols = {"year": 2024, "month": 1, "region": region, "value": 1}
+        if extra:
+            cols["added"] = "x"
+        keep = [c for c in cols if c in TABLE_PARTITIONS[name] or c in ("value", "added")]
+        df = spark.createDataFrame([tuple(cols[c] for c in keep)], ", ".join(
+            f"{c} {'int' if isinstance(cols[c], int) else 'string'}" for c in keep))
+        writer = df.write.mode("append")
+        if TABLE_PARTITIONS[name]:
+            writer = writer.partitionBy(*TABLE_PARTITIONS[name])
+        writer.parquet(tables.table_path(work_dir, name))
+
+    for name in tables.TABLES:
+        small_table(name)
+    tables.register_tables(spark, work_dir, "merge_test")
+    small_table("trending_summary", extra=True)
+    small_table("trending_videos", region="GB")
+    tables.register_tables(spark, work_dir, "merge_test")
+    assert "added" in spark.table("merge_test.trending_summary").columns
+    inventory = {r.table_name: (r.partition_count, r.row_count) for r in tables.table_inventory(spark, "merge_test").collect()}
+    assert inventory["trending_videos"] == (2, 2)
+    assert inventory["trending_summary"] == (1, 2)

@@ -48,9 +48,10 @@ def replace_table(df: DataFrame, root: str, name: str, compression: str = "snapp
 def register_tables(spark: SparkSession, root: str, database: str = DATABASE) -> None:
     """Make the curated tables under ``root`` queryable as ``{database}.{name}``.
 
-    A table is created once, as an external table over its folder; later calls
-    add columns that compatible new files brought (merged schema), discover
-    new partitions, and refresh cached file lists.  No table is ever dropped.
+    A table is created once, as an external table over its folder, and keeps
+    that folder; later calls add columns that compatible new files brought
+    (merged schema), discover new partitions, and refresh cached file lists.
+    No table is ever dropped, so use one database per tables root.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in TABLES:
