@@ -49,6 +49,7 @@ def staged_zone(root):
     write_csv(root, "csv/DE/2024-01-15/DEvideos-000.csv", [c for c in CSV_COLUMNS if c != "likes"],
               [{"video_id": "d1"}])
     write_json(root, "json/US/2024-01-15/US_category_id.json", doc(item("10", "Music")))
+    # A deliberately truncated document, made up for the test.
     write_json(root, "json/GB/2024-01-15/GB_category_id.json", '{"items": [')
     write_json(root, "json/DE/2024-01-15/DE_category_id.json", doc(item("10", "Musik")))
     write_json(root, "other/notes.txt", "not routed")

@@ -47,6 +47,7 @@ def test_clean_columns(spark):
 
 
 def test_category_document_validation(spark):
+    # Made-up documents for the test, several deliberately broken (empty, truncated, byte-order mark).
     docs = docs_frame(
         spark,
         category_doc([item("10", "Music")], key="ok"),

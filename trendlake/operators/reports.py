@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trendlake.functions import audit_stamp
 from trendlake.schemas import TRENDING_SUMMARY_COLUMNS
 
-#: Parameters of the daily top report: reference day, rows per day, days back.
+#: Parameters of the daily top report: report day, rows per day, days back.
 TOP_TRENDING_AS_OF = dt.date(2024, 2, 20)
 TOP_TRENDING_K = 10
 TOP_TRENDING_DAYS = 30
