@@ -21,6 +21,7 @@ def spark():
         .appName("trendlake-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-warehouse-", dir="/tmp"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
