@@ -230,3 +230,16 @@ def test_registration_merges_added_columns_and_finds_new_partitions(spark, work_
     inventory = {r.table_name: (r.partition_count, r.row_count) for r in tables.table_inventory(spark, "merge_test").collect()}
     assert inventory["trending_videos"] == (2, 2)
     assert inventory["trending_summary"] == (1, 2)
+
+
+def test_trending_stream_over_the_landing_zone_equals_the_daily_batch(spark, work_dir):
+    root = work_dir.split("://")[-1]
+    staged_zone(f"{root}/staging")
+    ingestion.ingest_staged_files(spark, f"{root}/staging", f"{root}/landing")
+    daily_etl.run_daily_etl(spark, f"{root}/landing", f"{root}/batch", database="stream_vs_batch")
+    stream_trending(spark, f"{root}/landing/csv", f"{root}/streamed", f"{root}/checkpoint").awaitTermination()
+    cols = ["video_id", "trending_date", "region", "views", "title", "year", "month"]
+    batch = tables.read_table(spark, f"{root}/batch", "trending_videos").select(cols)
+    streamed = tables.read_table(spark, f"{root}/streamed", "trending_videos").select(cols)
+    assert batch.count() == 3
+    assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
