@@ -81,6 +81,10 @@ def dedupe_trending_rows(valid: DataFrame, key: list[str] | None = None,
     return valid.groupBy(*key).agg(best).select(*key, *[F.col(f"best.{c}").alias(c) for c in order + rest])
 
 
+#: Raw columns the fact table does not keep; dropped before deduplication so
+#: the rows sorted and shuffled there are narrower.
+UNUSED_COLUMNS = ["thumbnail_link"]
+
 #: Columns of a staged row that say where it came from.
 LINEAGE = ["file_key", "ingestion_date"]
 
@@ -127,5 +131,5 @@ def clean_trending(raw: DataFrame, now: dt.datetime | None = None, keep_lineage:
     Rows with an unparseable trending date are kept with NULL date, year and
     month.  ``now`` fixes ``processed_at``; by default it is the run time.
     """
-    valid = filter_valid_rows(cast_metrics(raw))
+    valid = filter_valid_rows(cast_metrics(raw)).drop(*UNUSED_COLUMNS)
     return clean_columns(dedupe_trending_rows(valid), now, keep_lineage)
