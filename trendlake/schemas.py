@@ -146,3 +146,48 @@ TABLE_PARTITIONS = {
     "enriched_trending": ["year", "month", "region"],
     "trending_summary": ["year", "month"],
 }
+
+
+_TYPES = {
+    "string": T.StringType(), "date": T.DateType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
+    "array<string>": T.ArrayType(T.StringType()),
+}
+
+
+def _struct(spec: str) -> T.StructType:
+    """A struct from ``"name type, name type, ..."`` with the simple types of these tables."""
+    fields = [item.strip().split(" ", 1) for item in spec.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind.strip()]) for name, kind in fields])
+
+
+#: Column types of the five curated tables.
+TABLE_SCHEMAS = {
+    "trending_videos": _struct(
+        "video_id string, trending_date date, title string, channel_title string, category_id int, "
+        "published_at timestamp, tags_array array<string>, tag_count int, views bigint, likes bigint, "
+        "dislikes bigint, comment_count bigint, comments_disabled boolean, ratings_disabled boolean, "
+        "video_error_or_removed boolean, description string, title_length int, description_length int, "
+        "engagement_rate double, like_ratio double, region string, processed_at timestamp, year int, month int"
+    ),
+    "category_mapping": _struct(
+        "region string, category_id int, category_title string, is_assignable boolean, processed_at timestamp"
+    ),
+    "global_categories": _struct(
+        "category_id int, category_title string, available_regions array<string>, is_assignable boolean, "
+        "region_count int, processed_at timestamp"
+    ),
+    "trending_summary": _struct(
+        "region string, year int, month int, category_title string, video_count bigint, total_views bigint, "
+        "avg_views double, avg_engagement_rate double, avg_days_to_trend double, unique_channels bigint, "
+        "computed_at timestamp"
+    ),
+}
+TABLE_SCHEMAS["enriched_trending"] = T.StructType(
+    TABLE_SCHEMAS["trending_videos"].fields
+    + _struct(
+        "category_title string, days_to_trend int, publish_hour int, publish_day_of_week int, "
+        "views_per_day double, trending_rank int, category_rank int, channel_trending_count bigint, "
+        "views_percentile double, engagement_tier string, content_type string, enriched_at timestamp"
+    ).fields
+)

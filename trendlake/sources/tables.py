@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.schemas import TABLE_PARTITIONS
+from trendlake.schemas import TABLE_PARTITIONS, TABLE_SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A curated table read from its folder (partition columns discovered from paths)."""
-    return spark.read.parquet(table_path(root, name))
+    """A table read from its folder, partition values taken from the folder names.
+
+    The five curated tables are read with their known schema, so no file
+    footer is read to infer it and a table without rows reads as empty.
+    """
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def replace_table(df: DataFrame, root: str, name: str, compression: str = "snappy") -> None:
