@@ -70,6 +70,7 @@ def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row with its counters and category id parsed to integers (junk is NULL)."""
     return clean.cast_metrics(_raw(spark, folder)).select(
         "file_key", "video_id", "trending_date", "region", "ingestion_date",
         "views", "likes", "dislikes", "comment_count", "category_id",
@@ -77,17 +78,20 @@ def cast_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw flag text of the three flag columns with its boolean reading."""
     raw = _raw(spark, folder)
     values = raw.select(F.explode(F.array(*FLAG_COLUMNS)).alias("raw_value")).distinct()
     return values.select("raw_value", parse_flag("raw_value").alias("flag_value"))
 
 
 def filter_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that have a video id and a non-negative parsed view count."""
     valid = clean.filter_valid_rows(clean.cast_metrics(_raw(spark, folder)))
     return valid.select("file_key", "video_id", "trending_date", "region", "ingestion_date", "views")
 
 
 def dedupe_trending_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One valid row per video, raw date text and region: the earliest landed copy."""
     raw = _raw(spark, folder).select(
         "file_key", "video_id", "trending_date", "region", "ingestion_date", "views"
     )
@@ -98,6 +102,7 @@ def dedupe_trending_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_trending_date_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw trending date text with its date, year and month."""
     values = _raw(spark, folder).select(F.col("trending_date").alias("raw_date")).distinct()
     parsed = values.withColumn("trending_date", parse_trending_date("raw_date"))
     return parsed.withColumns(
@@ -106,11 +111,13 @@ def parse_trending_date_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_publish_time_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw publish time with its UTC instant (strict millisecond Z form)."""
     values = _raw(spark, folder).select(F.col("publish_time").alias("raw_time")).distinct()
     return values.withColumn("published_at", parse_publish_time("raw_time"))
 
 
 def clean_text_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (field, raw text) of title, channel and description, trimmed and measured."""
     raw = _raw(spark, folder)
     pairs = raw.select(
         F.explode(
@@ -127,6 +134,7 @@ def clean_text_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_tags_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw tag text with its tag array and count."""
     values = _raw(spark, folder).select(F.col("tags").alias("raw_tags")).distinct()
     return values.withColumn("tags_array", parse_tags("raw_tags")).withColumn(
         "tag_count", tag_count("tags_array")
@@ -134,6 +142,7 @@ def parse_tags_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct counter combination of valid rows with its engagement rate and like ratio."""
     valid = clean.filter_valid_rows(clean.cast_metrics(_raw(spark, folder)))
     counters = valid.select("views", "likes", "dislikes", "comment_count").distinct()
     return counters.withColumns(
@@ -142,6 +151,7 @@ def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_trending(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed, validated, deduplicated ``trending_videos`` rows."""
     return clean_rows(spark, folder)
 
 
@@ -149,11 +159,13 @@ def clean_trending(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def days_to_trend_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (trending day, publish instant) of clean rows with the days between them."""
     pairs = clean_rows(spark, folder).select("trending_date", "published_at").distinct()
     return pairs.withColumn("days_to_trend", days_to_trend())
 
 
 def publish_time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct publish instant with its UTC hour and weekday."""
     times = clean_rows(spark, folder).select("published_at").distinct()
     return times.withColumns(
         {"publish_hour": publish_hour(), "publish_day_of_week": publish_day_of_week()}
@@ -161,26 +173,31 @@ def publish_time_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def views_per_day_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (views, days to trend) of clean rows with the views per day."""
     rows = clean_rows(spark, folder).select("views", days_to_trend().alias("days_to_trend"))
     return rows.distinct().withColumn("views_per_day", views_per_day())
 
 
 def engagement_tier_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct engagement rate of clean rows with its tier."""
     rates = clean_rows(spark, folder).select("engagement_rate").distinct()
     return rates.withColumn("engagement_tier", engagement_tier())
 
 
 def content_type_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct description length of clean rows with its content type."""
     lengths = clean_rows(spark, folder).select("description_length").distinct()
     return lengths.withColumn("content_type", content_type())
 
 
 def join_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean row with its regional category title (NULL when the region lacks the id)."""
     joined = enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
     return joined.select("video_id", "trending_date", "region", "category_id", "views", "category_title")
 
 
 def trending_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean row with its position by views within its region and day."""
     ranked = clean_rows(spark, folder).withColumn(
         "trending_rank", F.row_number().over(enrich.by_views_desc(*enrich.DAY))
     )
@@ -188,6 +205,7 @@ def trending_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean row with its position by views within its region, day and category title."""
     joined = enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
     ranked = joined.withColumn(
         "category_rank", F.row_number().over(enrich.by_views_desc(*enrich.DAY_CATEGORY))
@@ -196,10 +214,12 @@ def category_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_trending_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending video-days per region and channel over all history."""
     return enrich.channel_trending_counts(clean_rows(spark, folder))
 
 
 def views_percentile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (region, day, views) with the percent rank of the views that day."""
     enriched = enrich.add_daily_ranks(
         enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder)),
         hot_days(spark, folder),
@@ -208,6 +228,7 @@ def views_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_trending(spark: SparkSession, folder: str) -> DataFrame:
+    """The 36-column ``enriched_trending`` rows."""
     return enriched_rows(spark, folder)
 
 
@@ -215,20 +236,24 @@ def enrich_trending(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_category_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category document: whether it is usable, and its item count."""
     apply_recommended_conf(spark)
     return categories.validate_category_docs(inputs.category_docs(spark, folder))
 
 
 def normalize_category_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable category document in the landed form."""
     apply_recommended_conf(spark)
     return categories.normalize_category_docs(inputs.category_docs(spark, folder))
 
 
 def build_category_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``category_mapping`` rows: latest definition per region and category id."""
     return category_mapping(spark, folder)
 
 
 def build_global_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``global_categories`` rows: one per category id and title, with its regions."""
     return categories.build_global_categories(category_mapping(spark, folder))
 
 
@@ -236,58 +261,72 @@ def build_global_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``trending_summary`` rows: monthly volume, views, means and channels per category."""
     return reports.trending_summary(enriched_rows(spark, folder))
 
 
 def top_trending_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's daily top ten over the last 30 days before the report day."""
     return reports.top_trending_by_region(enriched_rows(spark, folder))
 
 
 def engagement_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded engagement means per region and category for trending days from 2024."""
     return reports.engagement_analysis(enriched_rows(spark, folder))
 
 
 def category_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume, views, engagement, channels and share of the month per category."""
     return reports.category_trends(enriched_rows(spark, folder))
 
 
 def daily_top_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The top three videos per region, day and category."""
     return reports.daily_top_by_category(enriched_rows(spark, folder))
 
 
 def channel_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's twenty channels with the most trending video-days."""
     return reports.channel_leaderboard(enriched_rows(spark, folder))
 
 
 def engagement_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rows and share of each engagement tier per region."""
     return reports.engagement_tier_mix(enriched_rows(spark, folder))
 
 
 def content_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, mean views and engagement, and distinct videos per region and content type."""
     return reports.content_type_mix(enriched_rows(spark, folder))
 
 
 def publish_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, engagement, days to trend and views per day by UTC publish weekday and hour."""
     return reports.publish_hour_profile(enriched_rows(spark, folder))
 
 
 def engagement_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the correlation of engagement rate with tags, title length, hour and days to trend."""
     return reports.engagement_correlation(enriched_rows(spark, folder))
 
 
 def video_trend_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video and region: first and last day, trending days, peak views, best rank."""
     return reports.video_trend_runs(enriched_rows(spark, folder))
 
 
 def multi_region_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos trending in two or more regions, with those regions and their rows."""
     return reports.multi_region_videos(clean_rows(spark, folder))
 
 
 def approx_unique_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct channels per month, region and category (HyperLogLog++)."""
     return reports.approx_unique_channels(enriched_rows(spark, folder))
 
 
 def approx_views_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of views per region and month."""
     return reports.approx_views_quantiles(enriched_rows(spark, folder))
 
 
@@ -295,42 +334,51 @@ def approx_views_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-empty trending CSV object: the required columns its header lacks."""
     apply_recommended_conf(spark)
     return files.validate_csv_headers(inputs.raw_files(spark, folder))
 
 
 def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per trending CSV file and items per usable category document."""
     return files.file_row_counts(_raw(spark, folder), inputs.category_docs(spark, folder))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trending CSV file: raw, invalid, bad-date and repeated rows, and header validity."""
     return files.file_quality_report(_raw(spark, folder), inputs.raw_files(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and videos per region and landing lag in days, to size backfills."""
     return files.late_arrivals(_raw(spark, folder))
 
 
 def route_file_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct CSV and JSON objects to process, from object-created notifications."""
     apply_recommended_conf(spark)
     return files.route_file_events(inputs.file_notices(spark, folder))
 
 
 def skipped_file_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The notification records routing skips, with the reason."""
     apply_recommended_conf(spark)
     return files.skipped_file_events(inputs.file_notices(spark, folder))
 
 
 def channel_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels whose raw names differ only by surrounding spaces, per region."""
     return files.channel_name_variants(_raw(spark, folder))
 
 
 def category_title_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title change of a category between consecutive documents of its region."""
     apply_recommended_conf(spark)
     docs = categories.normalize_category_docs(inputs.category_docs(spark, folder))
     return categories.category_title_changes(docs)
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the stages of the daily jobs, for monitoring."""
     raw = _raw(spark, folder)
     return count_stages(raw, inputs.category_docs(spark, folder))
