@@ -196,21 +196,21 @@ def join_categories(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("video_id", "trending_date", "region", "category_id", "views", "category_title")
 
 
+def _ranked(spark: SparkSession, folder: str) -> DataFrame:
+    joined = enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
+    return enrich.add_daily_ranks(joined, hot_days(spark, folder))
+
+
 def trending_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean row with its position by views within its region and day."""
-    ranked = clean_rows(spark, folder).withColumn(
-        "trending_rank", F.row_number().over(enrich.by_views_desc(*enrich.DAY))
-    )
-    return ranked.select("region", "trending_date", "trending_rank", "video_id", "views")
+    return _ranked(spark, folder).select("region", "trending_date", "trending_rank", "video_id", "views")
 
 
 def category_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean row with its position by views within its region, day and category title."""
-    joined = enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
-    ranked = joined.withColumn(
-        "category_rank", F.row_number().over(enrich.by_views_desc(*enrich.DAY_CATEGORY))
+    return _ranked(spark, folder).select(
+        "region", "trending_date", "category_title", "category_rank", "video_id", "views"
     )
-    return ranked.select("region", "trending_date", "category_title", "category_rank", "video_id", "views")
 
 
 def channel_trending_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,11 +220,7 @@ def channel_trending_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def views_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (region, day, views) with the percent rank of the views that day."""
-    enriched = enrich.add_daily_ranks(
-        enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder)),
-        hot_days(spark, folder),
-    )
-    return enriched.select("region", "trending_date", "views", "views_percentile").distinct()
+    return _ranked(spark, folder).select("region", "trending_date", "views", "views_percentile").distinct()
 
 
 def enrich_trending(spark: SparkSession, folder: str) -> DataFrame:
