@@ -48,3 +48,22 @@ def test_top_k_uses_a_window_group_limit(spark, small):
 def test_deduplication_combines_on_the_map_side(spark, small):
     plan = queries.clean_trending(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min(struct(" in plan
+
+
+def test_upsert_reads_only_the_partitions_a_batch_touches(spark, work_dir):
+    from rows import raw_rows
+    from trendlake.operators.clean import clean_trending
+    from trendlake.operators.upsert import append_once, new_rows, read_table_or_none
+    from trendlake.schemas import TABLE_SCHEMAS
+
+    table = f"{work_dir}/trending_videos"
+    first = raw_rows(spark, {"video_id": "a", "trending_date": "24.15.01"}, {"video_id": "b", "trending_date": "24.15.02"},
+                     {"video_id": "c", "trending_date": "24.15.02", "region": "GB"})
+    assert append_once(spark, clean_trending(first, keep_lineage=True), table) == 3
+    batch = clean_trending(raw_rows(spark, {"video_id": "a", "trending_date": "24.15.01"},
+                                    {"video_id": "d", "trending_date": "24.16.01"}), keep_lineage=True)
+    stored = read_table_or_none(spark, table, TABLE_SCHEMAS["trending_videos"])
+    plan = new_rows(batch, stored)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "trending_videos" in line]
+    assert scans and all("PartitionFilters: [" in s and "PartitionFilters: []" not in s for s in scans)
+    assert append_once(spark, batch, table) == 1
