@@ -243,3 +243,21 @@ def test_trending_stream_over_the_landing_zone_equals_the_daily_batch(spark, wor
     streamed = tables.read_table(spark, f"{root}/streamed", "trending_videos").select(cols)
     assert batch.count() == 3
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_notification_keys_are_url_decoded(spark):
+    from trendlake.operators import files
+
+    notices = spark.createDataFrame(
+        [
+            notice("e1", "csv/DE/2024-01-15/DEvideos+%28copy+1%29.csv", 10),
+            notice("e2", "csv/FR/2024-01-15/bad%ZZname.csv", 10),
+            notice("e3", "json/KR/KR_category_id.json", None),
+        ],
+        "notice_id string, received_at string, body string",
+    ).withColumn("received_at", F.to_timestamp("received_at"))
+    routed = {r.object_key: r for r in files.route_file_events(notices).collect()}
+    assert set(routed) == {"csv/DE/2024-01-15/DEvideos (copy 1).csv", "csv/FR/2024-01-15/bad%ZZname.csv"}
+    assert routed["csv/DE/2024-01-15/DEvideos (copy 1).csv"].file_date == "2024-01-15"
+    skipped = {r.object_key: r.reason for r in files.skipped_file_events(notices).collect()}
+    assert skipped == {"json/KR/KR_category_id.json": "empty"}
