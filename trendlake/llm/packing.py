@@ -23,7 +23,7 @@ from trendlake.llm.words import text_bytes
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 FLUSH_BYTES = 16 << 20
 ID_BYTES = 4
 

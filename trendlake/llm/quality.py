@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.trees import fit_forest
+from trendlake.llm.trees import Forest, fit_forest
 from trendlake.llm.words import text_bytes, window_codes, word_codes
 
 SYMBOLS = b"#*$%&|<>"
@@ -76,18 +77,20 @@ def rates(counts: np.ndarray) -> np.ndarray:
     )
 
 
-def with_counts(docs: DataFrame, extra: str = "") -> DataFrame:
-    """``doc_id`` and the counts of each text; ``extra`` names a long column to carry along."""
-    names = ["doc_id", *filter(None, [extra])]
+def batch_counts(batch: pa.RecordBatch) -> np.ndarray:
+    """The :data:`COUNTS` of each text of a batch, one row each."""
+    return np.array([text_counts(data) for data in text_bytes(batch["text"])], np.int64).reshape(-1, len(COUNTS))
+
+
+def with_counts(docs: DataFrame, name: str) -> DataFrame:
+    """The long column ``name`` and the counts of each text."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([text_counts(data) for data in text_bytes(batch["text"])], np.int64).reshape(-1, len(COUNTS))
-            columns = [batch[name] for name in names] + [pa.array(column) for column in found.T]
-            yield pa.RecordBatch.from_arrays(columns, [*names, *COUNTS])
+            columns = [pa.array(column) for column in batch_counts(batch).T]
+            yield pa.RecordBatch.from_arrays([batch[name], *columns], [name, *COUNTS])
 
-    schema = ", ".join(f"{name} long" for name in (*names, *COUNTS))
-    return docs.select(*[F.col(name).cast("long") for name in names], "text").mapInArrow(count, schema)
+    return docs.select(name, "text").mapInArrow(count, ", ".join(f"{column} long" for column in (name, *COUNTS)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample: int) -> DataFrame:
@@ -98,23 +101,46 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample: int)
     return docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_labelled")).drop("_labelled")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Forest:
+    """Trees fitted to at most ``sample`` labelled documents (``doc_id``, ``quality``: 1 good, 0 bad)."""
+    known = with_counts(labelled_sample(docs, labels, "quality", sample), "label").toPandas()
+    if known.empty:
+        known = pd.DataFrame({name: [0] for name in COUNTS} | {"label": [1]})
+    return fit_forest(rates(known[list(COUNTS)].to_numpy()), known["label"].to_numpy(), MONOTONE)
+
+
+def verdicts(counts: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of counts: whether the fixed limits fail, the probability of being good, and whether the text stays."""
+    words, repeats = counts[:, COUNTS.index("n_words")], counts[:, COUNTS.index("n_repeat_words")]
+    failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * words)
+    score = forest.probability(rates(counts))
+    return failed, score, ~failed & (score >= 0.5)
+
+
+def judge_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """One row per document: ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the fixed limits with fewer than 10 words, or when more
     than 20 percent of them are repeated.  The others stay if the trees give
-    them a probability of at least one half of being good.  The trees are
-    fitted to at most ``sample`` labelled documents (``doc_id``, ``quality``);
-    without labels, or with one class only, the share of good labels decides,
-    and every document stays if there are none.  A null text has no words.
+    them a probability of at least one half of being good.  A null text has no
+    words.  Trees that saw no bad document keep all that pass the limits.
     """
-    known = with_counts(labelled_sample(docs, labels, "quality", sample), "label").toPandas()
-    forest = fit_forest(rates(known[list(COUNTS)].to_numpy()), known["label"].to_numpy(), MONOTONE)
 
-    @F.arrow_udf("double")
-    def score(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.probability(rates(np.stack([column.to_numpy() for column in columns], axis=1))))
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch_counts(batch)
+            judged = [pa.array(column) for column in (*counts.T, *verdicts(counts, forest))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *judged], ["doc_id", *COUNTS, "base_failed", "score", "kept"])
+
+    schema = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS)) + ", base_failed boolean, score double, kept boolean"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judge, schema)
+
+
+def good_documents(docs: DataFrame, forest: Forest) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(verdicts(batch_counts(batch), forest)[2]))
 
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = with_counts(docs).withColumn("base_failed", failed).withColumn("score", score(*COUNTS))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= 0.5))
+    return docs.mapInArrow(keep, docs.schema)

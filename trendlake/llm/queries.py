@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import exact_dedup, packing, quality, sharding, token_counts, url_filter
+from trendlake.llm import (
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from trendlake.session import apply_recommended_conf
 from trendlake.sources.inputs import read_feed_table
 
@@ -64,6 +75,32 @@ def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = No
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether it passes the fixed limits and the quality model."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return quality.judge_quality(docs, labels).select(
+    return quality.judge_quality(docs, quality.fit_quality(docs, labels)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    docs, spans = mixing.mix_sources(read_table(spark, folder, "documents"))
+    taken = spans.groupBy("row").agg(F.sum("length").alias("taken"))
+    return docs.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more that occur earlier."""
+    found = substring_dedup.repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, one: total + one["length"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 85 percent, and the one to keep of each."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85).drop("row")
