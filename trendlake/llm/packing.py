@@ -10,44 +10,75 @@ nothing is shuffled.
 
 from __future__ import annotations
 
+import json
+import os
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from trendlake.llm.words import text_bytes
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 1_500_000
 FLUSH_BYTES = 16 << 20
 ID_BYTES = 4
 
 
+def ascii_pattern(settings: dict) -> regex.Pattern | None:
+    """How a tokenizer cuts lower-cased ASCII words, if it does nothing else to them before its model."""
+    normal = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
+    cutting = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if normal != ["NFC", "Replace", "Lowercase"] or [step["type"] for step in cutting] != ["Split", "ByteLevel"]:
+        return None
+    return regex.compile(cutting[0]["pattern"]["Regex"])
+
+
 class WordIds(dict):
     """Maps a word (bytes) to its token ids, as little-endian unsigned 32-bit numbers.
 
     The tokenizer drops white space and joins nothing across it, so a text's
-    ids are those of its words in order.
+    ids are those of its words in order.  Plain ASCII words are cut here and
+    go straight to the tokenizer's model, which is twice as fast.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
+        # Spark runs one task for each core; threads of its own only slow the tokenizer down.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        settings = json.loads(tokenizer_json)
+        self.pattern = ascii_pattern(settings)
+        self.special = tuple(token["content"] for token in settings["added_tokens"])
+        self.parts: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+            self.parts.clear()
+        text = word.decode(errors="replace")
+        if self.pattern and text.isascii() and text.isprintable() and not any(mark in text for mark in self.special):
+            ids = b"".join(map(self._part, self.pattern.findall(text.lower())))
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.parts[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
+        return ids
 
     def of(self, words: list[bytes]) -> bytes:
-        if new := list(set(words).difference(self)):
-            if len(self) + len(new) > REMEMBERED:
-                self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([word.decode(errors="replace") for word in new], add_special_tokens=False)
-            self.update(zip(new, (np.array(one.ids, "<u4").tobytes() for one in found), strict=True))
         return b"".join(map(self.__getitem__, words))
 
 
