@@ -162,7 +162,8 @@ def mix_sources(
     salt = F.col("source_number") * 8 + F.col("turn") + seed * 1000
     taken = taken.select("shard", "source_number", "slot", "turn", permuted(F.col("slot") % F.col("blocks"), "blocks", salt).alias("taken_block"))
     same = (F.col("source_number") == F.col("number")) & (F.col("taken_block") == F.col("block"))
-    spans = taken.join(pieces, same).select("shard", "slot", "turn", "row", "first", "length")
+    # Both sides grow with the corpus, which the size estimate of generated rows doesn't show.
+    spans = taken.hint("merge").join(pieces, same).select("shard", "slot", "turn", "row", "first", "length")
     return placed.select("row", "doc_id", "source", "size", "source_size", "target"), spans
 
 
