@@ -157,7 +157,7 @@ def notice_records(file_notices: DataFrame) -> DataFrame:
     """One row per object record of distinct notices: decoded key, bucket and size.
 
     Deliveries of one notice id count once.  Keys are URL-decoded with ``+``
-    as a space; a key with a broken escape is kept as it is.  A missing size is 0.
+    as a space; a ``%`` that starts no escape stays as it is.  A missing size is 0.
     """
     notices = file_notices.groupBy("notice_id").agg(
         F.min_by("body", "received_at").alias("body"), F.min("received_at").alias("received_at")
@@ -166,9 +166,10 @@ def notice_records(file_notices: DataFrame) -> DataFrame:
         "received_at", F.explode(F.from_json("body", NOTICE_SCHEMA).getField("Records")).alias("r")
     )
     raw_key = F.col("r.s3.object.key")
+    escaped = F.regexp_replace(raw_key, "%(?![0-9A-Fa-f]{2})", "%25")
     return records.select(
         "received_at",
-        F.coalesce(F.try_url_decode(raw_key), raw_key).alias("object_key"),
+        F.coalesce(F.try_url_decode(escaped), raw_key).alias("object_key"),
         F.col("r.s3.bucket.name").alias("bucket"),
         F.coalesce(F.col("r.s3.object.size"), F.lit(0)).alias("byte_size"),
     )

@@ -98,18 +98,27 @@ def table_inventory(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     return out
 
 
+#: CSV options under which white space, empty text and NULL (written as ``\\N``) survive saving and reading.
+REPORT_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+}
+
+
 def export_report(df: DataFrame, path: str) -> None:
     """Save a report as CSV files with one header line each, into the folder ``path``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**REPORT_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A report saved by :func:`export_report`, read back with its column names and types."""
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .options(**REPORT_OPTIONS)
         .option("multiLine", True)
-        .option("escape", '"')
         .option("enforceSchema", False)
         .csv(path)
     )
