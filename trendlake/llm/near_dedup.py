@@ -7,10 +7,12 @@ agree in a register about as often as their sets overlap.  Bands of registers
 propose links, the joint likelihood of two sketches drops the hopeless ones,
 and the rest is verified on the full sets.
 
-Documents with equal sets are joined first.  In each band bucket all documents
-are linked to one of them; only between documents that remain apart after that
-are further pairs proposed, and only where two bands agree.  So a large group
-of copies gives about one pair per document.
+Documents with equal sets are joined first.  In each bucket of a band all
+documents are compared with one of them, the one that shares most buckets:
+copies differ least from their common source.  Groups that are still apart then
+compare one member each, drawn anew in every turn, in buckets of three bands,
+until a turn finds no new link.  So each turn proposes a bounded number
+of pairs per document, however large a group of copies is.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ REGISTERS = BANDS * ROWS
 _FACTORS = np.random.default_rng(11).integers(1 << 31, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 #: Links whose likeliest overlap is lower than the threshold by this much (over five deviations) are dropped unseen.
 MARGIN = 0.2
+#: Up to this many pairs of ids are broadcast (16 bytes each) instead of shuffling all texts.
+FEW_PAIRS = 500_000
 
 
 def shingles(data: bytes, size: int) -> np.ndarray:
@@ -90,10 +95,10 @@ def document_sketches(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(read, "row long, doc_id long, n_shingles long, content binary, registers binary")
 
 
-def band(first: int, count: int = 1) -> Column:
-    """The key of ``count`` neighbouring bands from number ``first`` on."""
-    parts = [F.substring("registers", 1 + (first + k) % BANDS * ROWS, ROWS) for k in range(count)]
-    return F.xxhash64(F.lit(first), *parts)
+def band(first: int, width: int = 1) -> Column:
+    """The key of ``width`` neighbouring bands from number ``first`` on."""
+    parts = [F.substring("registers", 1 + (first + k) % BANDS * ROWS, ROWS) for k in range(width)]
+    return F.xxhash64(F.lit(first), F.lit(width), *parts)
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -110,10 +115,33 @@ def verified_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int)
 
     text_a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     text_b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    joined = pairs.select("a", "b").join(text_a, "a").join(text_b, "b")
+    if pairs.count() <= FEW_PAIRS:
+        # The pairs go to the texts, so that only texts of a pair are shuffled.
+        joined = text_a.join(F.broadcast(pairs), "a").join(text_b.join(F.broadcast(pairs), "b"), ["a", "b"])
+    else:
+        joined = pairs.join(text_a, "a").join(text_b, "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def compared_with_one(keys: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of the document of highest ``rank`` with each other one (``id``) of the same ``key``."""
+    centres = keys.groupBy("key").agg(F.max_by("id", "rank").alias("centre"), F.count("*").alias("size"))
+    pairs = keys.join(centres.where("size > 1"), "key").where("id <> centre")
+    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+
+
+def still_apart(members: DataFrame) -> DataFrame:
+    """The rows (``key``, ``id``, ``component``) of keys that more than one component shares."""
+    split = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return members.join(split.select("key"), "key")
+
+
+def regrouped(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """``members`` with each ``component`` replaced by the one it was ``merged`` into, if any."""
+    names = members.columns
+    return members.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).select(names)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -128,37 +156,40 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = checkpointed(distinct.agg(F.min("doc_id").alias("id")))
 
     keys = sets.select("id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("key"))
-    centres = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    stars = checkpointed(keys.join(centres, "key").where("a < id").select("a", F.col("id").alias("b")).distinct())
+    sizes = keys.groupBy("key").count().where("count > 1")
+    shared = checkpointed(keys.join(sizes, "key"))
+    rank = F.shiftleft(F.sum("count"), 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    ranked = shared.join(shared.groupBy("id").agg(rank.alias("rank")), "id")
+    stars = checkpointed(compared_with_one(ranked))
 
-    involved = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = checkpointed(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id"))
     one = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("registers").alias("registers_a"))
     other = sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("registers").alias("registers_b"))
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         overlap = likeliest_overlap("size_a", "size_b", "registers_a", "registers_b")
         hopeful = pairs.join(one, "a").join(other, "b").where(overlap >= percent / 100 - MARGIN)
-        return checkpointed(verified_links(hopeful, texts, size, percent))
-
-    linked = links(stars)
-    groups = connected_components(linked)
-
-    # Documents that share two neighbouring bands but are still apart.
-    open_sets = sets.join(involved.withColumnRenamed("doc_id", "id"), "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    double = open_sets.select(
-        "id", F.coalesce("component", "id").alias("group"), F.explode(F.array(*[band(k, 2) for k in range(BANDS)])).alias("key")
-    )
-    split = double.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("key")
-    apart = checkpointed(double.join(split, "key"))
-    left, right = (apart.select("key", F.col("group").alias(f"group_{x}"), F.col("id").alias(x)) for x in "ab")
-    rest = left.join(right, "key").where("group_a < group_b").select("a", "b").distinct()
-    more = links(rest)
-    if not more.isEmpty():
-        groups = connected_components(linked.union(more))
-
-    members = sets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    members = members.select("content", F.coalesce("component", "id").alias("component"))
+        return checkpointed(verified_links(checkpointed(hopeful.select("a", "b")), texts, size, percent))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    groups = connected_components(links(stars, texts)).withColumnRenamed("node", "id")
+    involved = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    groups = checkpointed(involved.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+
+    triple = F.explode(F.array(*[band(k, 3) for k in range(BANDS)])).alias("key")
+    apart = checkpointed(still_apart(sets.join(groups, "id").select("id", "component", triple)))
+    texts = checkpointed(texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
+    for turn in count(1):
+        drawn = F.xxhash64("id", "key", F.lit(turn))
+        members = apart.groupBy("key", "component").agg(F.min_by("id", drawn).alias("id"), F.min(drawn).alias("rank"))
+        found = links(compared_with_one(members.drop("component")), texts)
+        if found.isEmpty():
+            break
+        side_a, side_b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
+        between = found.join(side_a, "a").join(side_b, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+        merged = connected_components(between).toDF("component", "merged")
+        groups, apart = checkpointed(regrouped(groups, merged)), checkpointed(still_apart(regrouped(apart, merged)))
+
+    members = sets.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     result = sketches.join(members, "content", "left").withColumn("component_id", component)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
