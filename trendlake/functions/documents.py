@@ -21,8 +21,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_document(body: Column | str) -> Column:
-    """The body parsed as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The body parsed as VARIANT, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value, so the body is parsed as the first
+    of two list elements: anything after it breaks the list or lengthens it.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(",0]")))
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
 
 
 def document_items(doc: Column | str) -> Column:
@@ -35,8 +41,9 @@ def document_items(doc: Column | str) -> Column:
 def item_is_valid(item: Column) -> Column:
     """True when the item's id is an integer text and its snippet has a ``title`` key."""
     item_id = F.try_variant_get(item, "$.id", "string")
+    is_text = F.schema_of_variant(F.try_variant_get(item, "$.id", "variant")) == "STRING"
     has_title = F.try_variant_get(item, "$.snippet.title", "variant").isNotNull()
-    return F.coalesce(item_id.rlike(INTEGER_ID_TEXT) & has_title, F.lit(False))
+    return F.coalesce(is_text & item_id.rlike(INTEGER_ID_TEXT) & has_title, F.lit(False))
 
 
 def document_is_valid(items: Column | str) -> Column:

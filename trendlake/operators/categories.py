@@ -46,11 +46,11 @@ def validate_category_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def normalize_category_docs(docs: DataFrame) -> DataFrame:
+def normalize_category_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid documents in the landed form: region, day, category count and typed categories.
 
     Categories keep document order; ids become integers, titles are unchanged
-    and a missing ``assignable`` is false.
+    and a missing ``assignable`` is false.  Columns named in ``keep`` stay.
     """
     checked = with_document_checks(docs).where("valid")
     region = F.col("region")
@@ -59,6 +59,7 @@ def normalize_category_docs(docs: DataFrame) -> DataFrame:
         "ingestion_date",
         F.size("doc_items").cast("int").alias("category_count"),
         F.transform("doc_items", lambda item: item_category(item, region)).alias("categories"),
+        *keep,
     )
 
 

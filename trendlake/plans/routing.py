@@ -26,7 +26,7 @@ from trendlake.operators.upsert import append_once, read_table_or_none
 from trendlake.session import apply_recommended_conf
 from trendlake.sources import csv_files, json_files, tables
 from trendlake.streaming.categories import add_documents, rebuild_categories
-from trendlake.streaming.trending import clean_file_batch
+from trendlake.streaming.trending import clean_files
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +52,12 @@ def dispatch_file_events(spark: SparkSession, file_notices: DataFrame, files_roo
     json_paths = [f"{root}/{r.object_key}" for r in new if r.file_type == "json"]
 
     if csv_paths:
-        lines = csv_files.file_lines(csv_files.csv_reader(spark).load(csv_paths), root)
-        append_once(spark, clean_file_batch(lines), tables.table_path(tables_root, "trending_videos"))
+        append_once(spark, clean_files(spark, root, csv_paths), tables.table_path(tables_root, "trending_videos"))
     if json_paths:
-        docs = json_files.documents_of(spark.read.text(json_paths, wholetext=True), root)
+        bodies = spark.read.text([csv_files.literal_path(path) for path in json_paths], wholetext=True)
+        docs = json_files.documents_of(bodies, root)
         docs = docs.withColumns({"region": region_of_key("file_key"), "ingestion_date": date_of_key("file_key")})
-        add_documents(spark, categories.normalize_category_docs(docs), tables_root)
+        add_documents(spark, categories.normalize_category_docs(docs, keep=("file_key",)), tables_root)
         rebuild_categories(spark, tables_root)
 
     handed = spark.createDataFrame([(r.object_key, r.file_type) for r in new], "object_key string, file_type string")

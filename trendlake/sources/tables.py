@@ -1,9 +1,9 @@
 """The five curated Parquet tables: layout, writers, readers, catalog and export.
 
 Tables live in one folder, one sub-folder per table, partitioned as
-:data:`trendlake.schemas.TABLE_PARTITIONS` says.  ``trending_videos`` only
-grows (see :mod:`trendlake.operators.upsert`); the others are replaced on each
-run.  Writers rebalance rows by the partition columns first, so each
+:data:`trendlake.schemas.TABLE_PARTITIONS` says.  The daily batch replaces them
+all; streams and file events append to ``trending_videos`` (see
+:mod:`trendlake.operators.upsert`).  Writers rebalance rows by the partition columns first, so each
 partition gets a few well-sized files instead of one file per task.
 """
 
@@ -56,7 +56,7 @@ def register_tables(spark: SparkSession, root: str, database: str = DATABASE) ->
 
     A table is created once, as an external table over its folder, and keeps
     that folder; later calls add columns that compatible new files brought
-    (merged schema), discover new partitions, and refresh cached file lists.
+    (merged schema), add new and drop vanished partitions, and refresh cached file lists.
     No table is ever dropped, so use one database per tables root.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -75,7 +75,7 @@ def register_tables(spark: SparkSession, root: str, database: str = DATABASE) ->
                 cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
                 spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({cols})")
         if partitions:
-            spark.catalog.recoverPartitions(qualified)
+            spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
         spark.catalog.refreshTable(qualified)
 
 

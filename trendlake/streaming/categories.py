@@ -2,7 +2,7 @@
 
 A file stream reads each new landed (normalised) document once.  Every
 micro-batch first appends its documents to a document history table, skipping
-documents already there (a replayed batch adds nothing), and then rebuilds
+files already there (a replayed batch adds nothing), and then rebuilds
 ``category_mapping`` and ``global_categories`` from the whole history.  The
 checkpoint records which files were read, so a restart resumes.
 """
@@ -20,18 +20,17 @@ from trendlake.sources import json_files, tables
 
 HISTORY = "category_documents"
 
-DOCUMENT_KEY = ["region", "ingestion_date"]
-
 
 def add_documents(spark: SparkSession, batch: DataFrame, tables_root: str) -> None:
-    """Append documents of a batch not yet in the history; one per region and day."""
+    """Append the documents of files (``file_key``) that the history does not hold yet.
+
+    Several documents of one region and day all count.
+    """
     path = tables.table_path(tables_root, HISTORY)
-    docs = batch.groupBy(*DOCUMENT_KEY).agg(
-        F.min(F.struct("category_count", "categories")).alias("d")
-    ).select(*DOCUMENT_KEY, "d.category_count", "d.categories")
+    docs = batch.select("file_key", "region", "ingestion_date", "category_count", "categories")
     stored = read_table_or_none(spark, path)
     if stored is not None:
-        docs = docs.join(stored.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_anti")
+        docs = docs.join(stored.select("file_key"), "file_key", "left_anti")
     docs.write.mode("append").partitionBy("region").parquet(path)
 
 
@@ -50,6 +49,7 @@ def stream_categories(spark: SparkSession, source_root: str, tables_root: str, c
     docs = json_files.landed_documents_reader(spark, streaming=True).option(
         "recursiveFileLookup", True
     ).json(source_root)
+    docs = docs.where(F.col("categories").isNotNull()).withColumn("file_key", F.col("_metadata.file_path"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
