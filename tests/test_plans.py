@@ -16,7 +16,7 @@ def executed_plan(df) -> str:
 
 
 def test_enrichment_broadcasts_lookups_and_shares_the_window_shuffle(spark, small):
-    plan = executed_plan(queries.enrich_trending(spark, small))
+    plan = executed_plan(queries.enriched_rows(spark, small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "ReusedExchange" in plan
     day_exchanges = re.findall(r"Exchange hashpartitioning\(region#\d+, trending_date#\d+, \d+\)", plan)
@@ -27,7 +27,7 @@ def test_enrichment_broadcasts_lookups_and_shares_the_window_shuffle(spark, smal
 
 
 def test_reports_on_the_written_table_prune_partitions_and_columns(spark, small, work_dir):
-    tables.replace_table(queries.enrich_trending(spark, small), work_dir, "enriched_trending")
+    tables.replace_table(queries.enriched_rows(spark, small), work_dir, "enriched_trending")
     enriched = tables.read_table(spark, work_dir, "enriched_trending")
     top = reports.top_trending_by_region(enriched)
     plan = top._jdf.queryExecution().executedPlan().toString()
@@ -40,13 +40,19 @@ def test_reports_on_the_written_table_prune_partitions_and_columns(spark, small,
                      analysis._jdf.queryExecution().executedPlan().toString())
 
 
+def test_reports_without_ranks_or_channel_counts_do_not_compute_them(spark, small):
+    for report in (queries.category_trends, queries.content_type_mix, queries.engagement_correlation):
+        plan = report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert "channel_trending_count" not in plan and "trending_rank" not in plan
+
+
 def test_top_k_uses_a_window_group_limit(spark, small):
     plan = executed_plan(queries.channel_leaderboard(spark, small))
     assert "WindowGroupLimit" in plan
 
 
 def test_deduplication_combines_on_the_map_side(spark, small):
-    plan = queries.clean_trending(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = queries.clean_rows(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min(struct(" in plan
 
 

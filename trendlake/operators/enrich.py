@@ -82,6 +82,13 @@ def add_daily_ranks(df: DataFrame, hot_days: list[tuple] | None = None) -> DataF
     return ranking.daily_ranks(df, by_views_desc, hot_days)
 
 
+def describe(clean: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Clean facts with their category title, timing, tier and content type: all that needs no other row."""
+    return add_timing(join_categories(clean, mapping)).withColumns(
+        {"engagement_tier": engagement_tier(), "content_type": content_type()}
+    )
+
+
 def enrich_trending(clean: DataFrame, mapping: DataFrame, now: dt.datetime | None = None,
                     hot_days: list[tuple] | None = None) -> DataFrame:
     """Clean facts and the category mapping to ``enriched_trending``.
@@ -89,14 +96,6 @@ def enrich_trending(clean: DataFrame, mapping: DataFrame, now: dt.datetime | Non
     ``hot_days`` are the region-days too large for one task
     (:func:`trendlake.operators.ranking.find_hot_days`); none by default.
     """
-    df = add_timing(join_categories(clean, mapping))
-    df = add_channel_trending_count(df)
-    df = add_daily_ranks(df, hot_days)
-    df = df.withColumns(
-        {
-            "engagement_tier": engagement_tier(),
-            "content_type": content_type(),
-            "enriched_at": audit_stamp(now),
-        }
-    )
+    df = add_channel_trending_count(describe(clean, mapping))
+    df = add_daily_ranks(df, hot_days).withColumn("enriched_at", audit_stamp(now))
     return df.select(ENRICHED_TRENDING_COLUMNS)

@@ -3,6 +3,7 @@
 The folder holds ``trend_rows``, ``raw_files``, ``category_docs`` and
 ``file_notices`` as Parquet.  Every job reads whole tables and composes the
 operators of :mod:`trendlake.operators`; nothing is collected to the driver.
+Jobs that build a curated table write it below the session's shared folder.
 The distinct-value jobs (parse_flags, parse_tags, ...) show one operator's
 output for every distinct input it meets, which makes each rule auditable.
 """
@@ -30,11 +31,11 @@ from trendlake.functions import (
     text_length,
     views_per_day,
 )
-from trendlake.operators import categories, clean, enrich, files, ranking, reports
+from trendlake.operators import categories, clean, enrich, files, movements, ranking, reports
 from trendlake.operators.monitor import stage_row_counts as count_stages
 from trendlake.schemas import FLAG_COLUMNS
-from trendlake.session import apply_recommended_conf
-from trendlake.sources import inputs
+from trendlake.session import apply_recommended_conf, new_work_dir
+from trendlake.sources import inputs, tables
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +67,23 @@ def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
                                   hot_days=hot_days(spark, folder))
 
 
+def described_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with category title, timing and classes, for reports that need no rank or channel count."""
+    return enrich.describe(clean_rows(spark, folder), category_mapping(spark, folder))
+
+
+def ranked_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The described rows with their daily ranks, without channel counts."""
+    return enrich.add_daily_ranks(described_rows(spark, folder), hot_days(spark, folder))
+
+
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as the curated table ``name`` in a fresh shared folder, read back."""
+    root = new_work_dir(spark, name)
+    tables.replace_table(rows, root, name)
+    return tables.read_table(spark, root, name).select(rows.columns)
+
+
 # Cleaning steps ------------------------------------------------------------
 
 
@@ -151,8 +169,8 @@ def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_trending(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed, validated, deduplicated ``trending_videos`` rows."""
-    return clean_rows(spark, folder)
+    """The typed, validated, deduplicated ``trending_videos`` rows, written as that table."""
+    return _stored(spark, clean_rows(spark, folder), "trending_videos")
 
 
 # Enrichment columns ----------------------------------------------------------
@@ -196,19 +214,14 @@ def join_categories(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("video_id", "trending_date", "region", "category_id", "views", "category_title")
 
 
-def _ranked(spark: SparkSession, folder: str) -> DataFrame:
-    joined = enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
-    return enrich.add_daily_ranks(joined, hot_days(spark, folder))
-
-
 def trending_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean row with its position by views within its region and day."""
-    return _ranked(spark, folder).select("region", "trending_date", "trending_rank", "video_id", "views")
+    return ranked_rows(spark, folder).select("region", "trending_date", "trending_rank", "video_id", "views")
 
 
 def category_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean row with its position by views within its region, day and category title."""
-    return _ranked(spark, folder).select(
+    return ranked_rows(spark, folder).select(
         "region", "trending_date", "category_title", "category_rank", "video_id", "views"
     )
 
@@ -220,12 +233,12 @@ def channel_trending_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def views_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (region, day, views) with the percent rank of the views that day."""
-    return _ranked(spark, folder).select("region", "trending_date", "views", "views_percentile").distinct()
+    return ranked_rows(spark, folder).select("region", "trending_date", "views", "views_percentile").distinct()
 
 
 def enrich_trending(spark: SparkSession, folder: str) -> DataFrame:
-    """The 36-column ``enriched_trending`` rows."""
-    return enriched_rows(spark, folder)
+    """The 36-column ``enriched_trending`` rows, written as that table."""
+    return _stored(spark, enriched_rows(spark, folder), "enriched_trending")
 
 
 # Categories ------------------------------------------------------------------
@@ -244,13 +257,13 @@ def normalize_category_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_category_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``category_mapping`` rows: latest definition per region and category id."""
-    return category_mapping(spark, folder)
+    """The ``category_mapping`` rows: latest definition per region and category id, written as that table."""
+    return _stored(spark, category_mapping(spark, folder), "category_mapping")
 
 
 def build_global_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ``global_categories`` rows: one per category id and title, with its regions."""
-    return categories.build_global_categories(category_mapping(spark, folder))
+    return _stored(spark, categories.build_global_categories(category_mapping(spark, folder)), "global_categories")
 
 
 # Reports ---------------------------------------------------------------------
@@ -258,57 +271,57 @@ def build_global_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The ``trending_summary`` rows: monthly volume, views, means and channels per category."""
-    return reports.trending_summary(enriched_rows(spark, folder))
+    return _stored(spark, reports.trending_summary(described_rows(spark, folder)), "trending_summary")
 
 
 def top_trending_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's daily top ten over the last 30 days before the report day."""
-    return reports.top_trending_by_region(enriched_rows(spark, folder))
+    return reports.top_trending_by_region(ranked_rows(spark, folder))
 
 
 def engagement_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded engagement means per region and category for trending days from 2024."""
-    return reports.engagement_analysis(enriched_rows(spark, folder))
+    return reports.engagement_analysis(described_rows(spark, folder))
 
 
 def category_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly volume, views, engagement, channels and share of the month per category."""
-    return reports.category_trends(enriched_rows(spark, folder))
+    return reports.category_trends(described_rows(spark, folder))
 
 
 def daily_top_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The top three videos per region, day and category."""
-    return reports.daily_top_by_category(enriched_rows(spark, folder))
+    return reports.daily_top_by_category(ranked_rows(spark, folder))
 
 
 def channel_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's twenty channels with the most trending video-days."""
-    return reports.channel_leaderboard(enriched_rows(spark, folder))
+    return reports.channel_leaderboard(ranked_rows(spark, folder))
 
 
 def engagement_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rows and share of each engagement tier per region."""
-    return reports.engagement_tier_mix(enriched_rows(spark, folder))
+    return reports.engagement_tier_mix(described_rows(spark, folder))
 
 
 def content_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, mean views and engagement, and distinct videos per region and content type."""
-    return reports.content_type_mix(enriched_rows(spark, folder))
+    return reports.content_type_mix(described_rows(spark, folder))
 
 
 def publish_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, engagement, days to trend and views per day by UTC publish weekday and hour."""
-    return reports.publish_hour_profile(enriched_rows(spark, folder))
+    return reports.publish_hour_profile(described_rows(spark, folder))
 
 
 def engagement_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per region, the correlation of engagement rate with tags, title length, hour and days to trend."""
-    return reports.engagement_correlation(enriched_rows(spark, folder))
+    return reports.engagement_correlation(described_rows(spark, folder))
 
 
 def video_trend_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Per video and region: first and last day, trending days, peak views, best rank."""
-    return reports.video_trend_runs(enriched_rows(spark, folder))
+    return reports.video_trend_runs(ranked_rows(spark, folder))
 
 
 def multi_region_videos(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,12 +331,44 @@ def multi_region_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_unique_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct channels per month, region and category (HyperLogLog++)."""
-    return reports.approx_unique_channels(enriched_rows(spark, folder))
+    return reports.approx_unique_channels(described_rows(spark, folder))
 
 
 def approx_views_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of views per region and month."""
-    return reports.approx_views_quantiles(enriched_rows(spark, folder))
+    return reports.approx_views_quantiles(described_rows(spark, folder))
+
+
+# Changes over time ---------------------------------------------------------------
+
+
+def channel_daily_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day change in views and rank per video and region, to find fast risers."""
+    return movements.channel_daily_momentum(ranked_rows(spark, folder))
+
+
+def region_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How many videos each pair of regions shares, and which region has them first."""
+    return movements.region_spread(clean_rows(spark, folder))
+
+
+def tag_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly use of each tag per region, with its engagement and the month before."""
+    return movements.tag_trends(clean_rows(spark, folder))
+
+
+def trending_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every correction of a snapshot's view count, written as a table, to restate reports as of any landing day."""
+    path = new_work_dir(spark, "trending_revisions")
+    valid = clean.filter_valid_rows(clean.cast_metrics(_raw(spark, folder)))
+    movements.trending_revisions(valid).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days on which a region delivered no usable trending file."""
+    apply_recommended_conf(spark)
+    return movements.feed_gaps(inputs.raw_files(spark, folder))
 
 
 # Files and monitoring ----------------------------------------------------------
