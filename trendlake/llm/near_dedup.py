@@ -10,7 +10,7 @@ and the rest is verified on the full sets.
 Documents with equal sets are joined first.  In each bucket of a band all
 documents are compared with one of them, the one that shares most buckets:
 copies differ least from their common source.  Groups that are still apart then
-compare one member each, drawn anew in every turn, in buckets of three bands,
+compare a few members each, drawn anew in every turn, in buckets of three bands,
 until a turn finds no new link.  So each turn proposes a bounded number
 of pairs per document, however large a group of copies is.
 """
@@ -40,6 +40,8 @@ _FACTORS = np.random.default_rng(11).integers(1 << 31, 1 << 32, REGISTERS, np.ui
 MARGIN = 0.2
 #: Up to this many pairs of ids are broadcast (16 bytes each) instead of shuffling all texts.
 FEW_PAIRS = 500_000
+#: Members that a group sends to each bucket in one turn; more of them make fewer turns.
+DRAWS = 4
 
 
 def shingles(data: bytes, size: int) -> np.ndarray:
@@ -179,9 +181,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     apart = checkpointed(still_apart(sets.join(groups, "id").select("id", "component", triple)))
     texts = checkpointed(texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
     for turn in count(1):
-        drawn = F.xxhash64("id", "key", F.lit(turn))
-        members = apart.groupBy("key", "component").agg(F.min_by("id", drawn).alias("id"), F.min(drawn).alias("rank"))
-        found = links(compared_with_one(members.drop("component")), texts)
+        drawn = [F.xxhash64("id", "key", F.lit(turn), F.lit(draw)) for draw in range(DRAWS)]
+        members = apart.groupBy("key", "component").agg(
+            F.array(
+                *[F.struct(F.lit(draw).alias("draw"), F.min_by("id", by).alias("id"), F.min(by).alias("rank")) for draw, by in enumerate(drawn)]
+            ).alias("members")
+        )
+        members = members.select("key", F.inline("members")).select(F.struct("key", "draw").alias("key"), "id", "rank")
+        found = links(compared_with_one(members), texts)
         if found.isEmpty():
             break
         side_a, side_b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
