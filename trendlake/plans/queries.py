@@ -35,7 +35,7 @@ from trendlake.operators import categories, clean, enrich, files, movements, ran
 from trendlake.operators.monitor import stage_row_counts as count_stages
 from trendlake.schemas import FLAG_COLUMNS
 from trendlake.session import apply_recommended_conf, new_work_dir
-from trendlake.sources import inputs, tables
+from trendlake.sources import inputs, json_files, tables
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,9 +251,11 @@ def validate_category_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_category_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each usable category document in the landed form."""
+    """Each usable category document in the landed form, written as one JSON document per region and day."""
     apply_recommended_conf(spark)
-    return categories.normalize_category_docs(inputs.category_docs(spark, folder))
+    landing = new_work_dir(spark, "category-documents")
+    json_files.write_landed_documents(categories.normalize_category_docs(inputs.category_docs(spark, folder)), landing)
+    return json_files.read_landed_documents(spark, landing)
 
 
 def build_category_mapping(spark: SparkSession, folder: str) -> DataFrame:
