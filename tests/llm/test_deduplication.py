@@ -102,6 +102,24 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(spark):
     assert found[901].n_shingles == 0 and found[904].n_shingles == 1
 
 
+def test_two_large_groups_are_joined_by_their_only_link(spark):
+    chance = random.Random(8)
+    shared, endings = sentence(chance, 400), [sentence(chance, 50).split() for _ in range(2)]
+    texts = []
+    for side, ending in enumerate(endings):
+        for copy in range(70):
+            words = [*shared.split(), *ending]
+            for at in chance.sample(range(450), 2):
+                words[at] = f"new{side}x{copy}x{at}"
+            texts.append((side * 100 + copy, " ".join(words)))
+        texts.append((side * 100 + 70, " ".join([shared, *ending[:30]])))
+    expected = linked_components(texts, 3, 85)
+    assert set(expected.values()) == {0}
+    assert set(linked_components([row for row in texts if row[0] != 70], 3, 85).values()) == {0, 100}
+    found = near_duplicates(documents(spark, texts), size=3, percent=85)
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     found = near_duplicates(documents(spark, ODD)).collect()
     assert len(found) == len(ODD)

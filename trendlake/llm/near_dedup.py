@@ -9,10 +9,9 @@ and the rest is verified on the full sets.
 
 Documents with equal sets are joined first.  In each bucket of a band all
 documents are compared with one of them, the one that shares most buckets:
-copies differ least from their common source.  Groups that are still apart then
-compare a few members each, drawn anew in every turn, in buckets of three bands,
-until a turn finds no new link.  So each turn proposes a bounded number
-of pairs per document, however large a group of copies is.
+copies differ least from their common source.  Then every pair that shares a
+band but still no group is compared, first by finer sketches, so that no link
+depends on the choice of the one.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +26,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from trendlake.llm.bucket_pairs import pairs_between_groups, with_fine_sketches
 from trendlake.llm.components import connected_components
 from trendlake.llm.running import checkpointed
 from trendlake.llm.words import text_bytes, window_codes, word_codes
 
-BANDS, ROWS = 25, 4
 BASE = 1.1
-REGISTERS = BANDS * ROWS
+REGISTERS = 100
+#: Registers of a band.
+ROWS = 4
 _FACTORS = np.random.default_rng(11).integers(1 << 31, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 #: Links whose likeliest overlap is lower than the threshold by this much (over five deviations) are dropped unseen.
 MARGIN = 0.2
 #: Up to this many pairs of ids are broadcast (16 bytes each) instead of shuffling all texts.
 FEW_PAIRS = 500_000
-#: Members that a group sends to each bucket in one turn; more of them make fewer turns.
-DRAWS = 4
 
 
 def shingles(data: bytes, size: int) -> np.ndarray:
@@ -97,10 +95,10 @@ def document_sketches(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(read, "row long, doc_id long, n_shingles long, content binary, registers binary")
 
 
-def band(first: int, width: int = 1) -> Column:
-    """The key of ``width`` neighbouring bands from number ``first`` on."""
-    parts = [F.substring("registers", 1 + (first + k) % BANDS * ROWS, ROWS) for k in range(width)]
-    return F.xxhash64(F.lit(first), F.lit(width), *parts)
+def bands(rows: int) -> Column:
+    """The keys of all bands of ``rows`` registers, as an array."""
+    keys = [F.xxhash64(F.lit(k), F.substring("registers", 1 + k * rows, rows)) for k in range(REGISTERS // rows)]
+    return F.array(*keys)
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -133,7 +131,7 @@ def compared_with_one(keys: DataFrame) -> DataFrame:
 
 
 def still_apart(members: DataFrame) -> DataFrame:
-    """The rows (``key``, ``id``, ``component``) of keys that more than one component shares."""
+    """The rows (``key``, ``id``, ``component`` and others) of keys that more than one component shares."""
     split = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     return members.join(split.select("key"), "key")
 
@@ -157,7 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("content", "n_shingles", "registers")
     sets = checkpointed(distinct.agg(F.min("doc_id").alias("id")))
 
-    keys = sets.select("id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("key"))
+    keys = sets.select("id", F.explode(bands(ROWS)).alias("key"))
     sizes = keys.groupBy("key").count().where("count > 1")
     shared = checkpointed(keys.join(sizes, "key"))
     rank = F.shiftleft(F.sum("count"), 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))
@@ -177,24 +175,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     involved = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = checkpointed(involved.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
 
-    triple = F.explode(F.array(*[band(k, 3) for k in range(BANDS)])).alias("key")
-    apart = checkpointed(still_apart(sets.join(groups, "id").select("id", "component", triple)))
+    keyed = sets.select("id", "n_shingles", bands(ROWS).alias("bands"))
+    apart = keyed.join(groups, "id").select("id", "component", F.posexplode("bands").alias("band", "key"))
+    apart = checkpointed(still_apart(apart))
     texts = checkpointed(texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
-    for turn in count(1):
-        drawn = [F.xxhash64("id", "key", F.lit(turn), F.lit(draw)) for draw in range(DRAWS)]
-        members = apart.groupBy("key", "component").agg(
-            F.array(
-                *[F.struct(F.lit(draw).alias("draw"), F.min_by("id", by).alias("id"), F.min(by).alias("rank")) for draw, by in enumerate(drawn)]
-            ).alias("members")
-        )
-        members = members.select("key", F.inline("members")).select(F.struct("key", "draw").alias("key"), "id", "rank")
-        found = links(compared_with_one(members), texts)
-        if found.isEmpty():
-            break
+    fine = checkpointed(with_fine_sketches(keyed, texts, lambda data: shingles(data, size)))
+    # The nearest ones first: they join most of what belongs together, which leaves few pairs to compare in full.
+    for nearest in (True, False):
+        close = checkpointed(pairs_between_groups(apart, fine, percent / 100, nearest))
+        found = checkpointed(verified_links(close, texts, size, percent))
         side_a, side_b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
         between = found.join(side_a, "a").join(side_b, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
-        merged = connected_components(between).toDF("component", "merged")
-        groups, apart = checkpointed(regrouped(groups, merged)), checkpointed(still_apart(regrouped(apart, merged)))
+        merged = checkpointed(connected_components(between).toDF("component", "merged"))
+        groups = checkpointed(regrouped(groups, merged))
+        if nearest:
+            apart = checkpointed(still_apart(regrouped(apart, merged)))
 
     members = sets.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
