@@ -13,7 +13,7 @@ from made_docs import ODD, documents, sentence
 
 from trendlake.llm.components import connected_components
 from trendlake.llm.exact_dedup import DigestIndex, exact_duplicates, live_digests
-from trendlake.llm.near_dedup import near_duplicates
+from trendlake.llm.near_dedup import band_rows, missed_share, near_duplicates
 from trendlake.llm.substring_dedup import WINDOW, repeated_passages
 
 
@@ -120,6 +120,16 @@ def test_two_large_groups_are_joined_by_their_only_link(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == expected
 
 
+def test_links_just_above_a_low_threshold_are_found(spark):
+    chance, texts = random.Random(6), []
+    for pair in range(60):
+        shared = sentence(chance, 210)
+        texts += [(2 * pair + side, f"{shared} {sentence(chance, 90)}") for side in range(2)]
+    found = near_duplicates(documents(spark, texts), size=3, percent=50)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {k: k - k % 2 for k in range(120)}
+    assert all(missed_share(band_rows(percent), percent) < 1e-5 for percent in range(20, 101))
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     found = near_duplicates(documents(spark, ODD)).collect()
     assert len(found) == len(ODD)

@@ -33,8 +33,8 @@ from trendlake.llm.words import text_bytes, window_codes, word_codes
 
 BASE = 1.1
 REGISTERS = 100
-#: Registers of a band.
-ROWS = 4
+#: Largest share of pairs at exactly the threshold that may have no band in common.
+MISSED = 2e-6
 _FACTORS = np.random.default_rng(11).integers(1 << 31, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 #: Links whose likeliest overlap is lower than the threshold by this much (over five deviations) are dropped unseen.
 MARGIN = 0.2
@@ -95,6 +95,16 @@ def document_sketches(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(read, "row long, doc_id long, n_shingles long, content binary, registers binary")
 
 
+def missed_share(rows: int, percent: int) -> float:
+    """How many of the pairs that overlap by ``percent`` share no band of ``rows`` registers."""
+    return (1 - (percent / 100) ** rows) ** (REGISTERS // rows)
+
+
+def band_rows(percent: int) -> int:
+    """Registers of a band: as many as find practically all pairs at the threshold, so that few others share one."""
+    return max((rows for rows in range(1, 11) if missed_share(rows, percent) <= MISSED), default=1)
+
+
 def bands(rows: int) -> Column:
     """The keys of all bands of ``rows`` registers, as an array."""
     keys = [F.xxhash64(F.lit(k), F.substring("registers", 1 + k * rows, rows)) for k in range(REGISTERS // rows)]
@@ -155,7 +165,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("content", "n_shingles", "registers")
     sets = checkpointed(distinct.agg(F.min("doc_id").alias("id")))
 
-    keys = sets.select("id", F.explode(bands(ROWS)).alias("key"))
+    rows = band_rows(percent)
+    keys = sets.select("id", F.explode(bands(rows)).alias("key"))
     sizes = keys.groupBy("key").count().where("count > 1")
     shared = checkpointed(keys.join(sizes, "key"))
     rank = F.shiftleft(F.sum("count"), 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))
@@ -175,7 +186,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     involved = stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = checkpointed(involved.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
 
-    keyed = sets.select("id", "n_shingles", bands(ROWS).alias("bands"))
+    keyed = sets.select("id", "n_shingles", bands(rows).alias("bands"))
     apart = keyed.join(groups, "id").select("id", "component", F.posexplode("bands").alias("band", "key"))
     apart = checkpointed(still_apart(apart))
     texts = checkpointed(texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
