@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendlake.llm.mixing import mix_sources, mixed_documents, permuted, source_targets
 from trendlake.llm.packing import pack_documents
 from trendlake.llm.sharding import assign_shards
-from trendlake.llm.token_counts import WORD_START, PieceCounter, count_tokens
+from trendlake.llm.token_counts import WORD_START, PieceCounter, count_tokens, sentencepiece_vocabulary
 
 
 def greedy_count(pieces: set[str], word: str) -> int:
@@ -37,6 +37,21 @@ def test_piece_counts_equal_greedy_longest_match(pieces, words):
     assert [counter[word.encode()] for word in words] == [greedy_count(pieces, word) for word in words]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
+def test_characters_without_a_piece_count_by_their_bytes():
+    from sentencepiece import SentencePieceProcessor
+
+    file = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    counter, model = PieceCounter(sentencepiece_vocabulary(file)), SentencePieceProcessor(model_file=file)
+    for word in ("今天天气很好我们一起去公园散步然后回家吃饭看书休息睡觉", "🦩", "🦩🦩", "한국어문장", "x🪿"):
+        assert counter[word.encode()] == len(model.encode(word)) > 1
+
+
+def test_bytes_spell_what_other_pieces_do_not():
+    counter = PieceCounter([WORD_START, "a", "é", *(bytes([k]) for k in range(256))])
+    assert [counter[word.encode()] for word in ("a", "é", "ê", "aêé")] == [2, 2, 3, 5]
+
+
 def test_token_counts_of_odd_rows(spark):
     found = count_tokens(documents(spark, ODD), [WORD_START, "o", "n", "e", f"{WORD_START}one"])
     assert Counter(map(tuple, found.collect())) == Counter(

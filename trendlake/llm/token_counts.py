@@ -28,18 +28,19 @@ class PieceCounter(dict):
     """Maps a word (bytes) to its number of pieces, which it computes at the first request.
 
     ``pieces`` is the vocabulary, with :data:`WORD_START` before pieces that
-    start a word.  A word that the vocabulary cannot spell counts as one
-    unknown piece.
+    start a word.  Pieces for single bytes are given as bytes; with all 256 of
+    them every word can be spelled.  A word that the vocabulary cannot spell
+    counts as one unknown piece.
     """
 
-    def __init__(self, pieces: Iterable[str]):
+    def __init__(self, pieces: Iterable[str | bytes]):
         super().__init__()
         self.next: dict[int, int] = {}
         ends = {0: False}
         nodes = 1
         for piece in filter(None, pieces):
             node = 0
-            for byte in piece.encode():
+            for byte in piece if isinstance(piece, bytes) else piece.encode():
                 edge = node << 8 | byte
                 if edge not in self.next:
                     self.next[edge] = nodes
@@ -93,16 +94,18 @@ class PieceCounter(dict):
         return count
 
 
-def sentencepiece_vocabulary(path: str) -> list[str]:
-    """The pieces of a SentencePiece model file, without control, unknown and byte symbols."""
+def sentencepiece_vocabulary(path: str) -> list[str | bytes]:
+    """The pieces of a SentencePiece model file, without control and unknown symbols; those for single bytes as bytes."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    return [model.id_to_piece(k) for k in range(model.get_piece_size()) if not any(test(k) for test in special)]
+    special = (model.is_control, model.is_unknown, model.is_unused)
+    used = [k for k in range(model.get_piece_size()) if not any(test(k) for test in special)]
+    # A byte's piece is written like <0x0A>.
+    return [bytes([int(model.id_to_piece(k)[1:-1], 16)]) if model.is_byte(k) else model.id_to_piece(k) for k in used]
 
 
-def count_tokens(docs: DataFrame, pieces: list[str]) -> DataFrame:
+def count_tokens(docs: DataFrame, pieces: list[str | bytes]) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``n_tokens``.
 
     Words are separated by ASCII white space and counted over the whole text.
