@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import (
     exact_dedup,
+    importance,
+    metric_search,
     mixing,
     near_dedup,
     packing,
@@ -104,3 +106,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by 85 percent, and the one to keep of each."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85).drop("row")
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A weight for every document by its likeness to the benchmark texts, and the quarter drawn by these weights."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors of highest inner product for every twentieth embedding, among all embeddings."""
+    return metric_search.most_similar(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
