@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.running import checkpointed
+from trendlake.llm.running import checkpointed, row_number
 from trendlake.llm.words import text_bytes
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -112,7 +112,7 @@ class DigestIndex:
         return (entry for entry in self.entries if entry)
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
+def text_digests(docs: DataFrame, row: str | None = None) -> DataFrame:
     """One row per document: ``row``, ``doc_id``, ``digest`` (SHA-256 of the text without white space), ``n_points``.
 
     ``row`` numbers the rows of the table by their place in it.  A null text
@@ -121,17 +121,17 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, doc_id, text = batch.columns
+            number, doc_id, text = batch.columns
             digests, points = [], []
             for data in text_bytes(text):
                 digests.append(hashlib.sha256(data.translate(None, WHITE_SPACE)).digest())
                 points.append(len(data.decode(errors="replace")))
             yield pa.RecordBatch.from_arrays(
-                [row, doc_id, pa.array(digests, pa.binary()), pa.array(points, pa.int64())],
+                [number, doc_id, pa.array(digests, pa.binary()), pa.array(points, pa.int64())],
                 ["row", "doc_id", "digest", "n_points"],
             )
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    rows = docs.select(row_number(row), F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(of, "row long, doc_id long, digest binary, n_points long")
 
 
@@ -164,7 +164,7 @@ def combine_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Decide for each document whether it stays: one row per row of ``docs``.
 
     Columns: ``row`` (see :func:`text_digests`), ``doc_id``, ``digest``,
@@ -173,7 +173,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     document id.  Null and blank texts form one group.  An empty table gives
     an empty result.
     """
-    digests = checkpointed(text_digests(docs))
+    digests = checkpointed(text_digests(docs, row))
     single = digests.select("digest", F.lit(1).cast("long"), "n_points", "doc_id", "row")
     groups = single.mapInArrow(combine_copies, GROUP).repartition("digest").mapInArrow(combine_copies, GROUP)
     return digests.join(groups, "digest").select(
@@ -191,7 +191,8 @@ def live_digests(changes: DataFrame) -> DataFrame:
 
     A change of 1 adds a copy and -1 deletes one; a digest leaves the index
     with its last copy.  To update a stored index, pass its rows with their
-    copies as changes, together with the new ones.  Changes may come in any order.
+    copies as changes, together with the new ones.  Changes may come in any order;
+    deleting more copies than there are leaves none.
     """
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,4 +212,5 @@ def live_digests(changes: DataFrame) -> DataFrame:
 
     rows = changes.select("digest", F.col("change").cast("long"))
     schema = "digest binary, copies long"
-    return rows.mapInArrow(apply, schema).repartition("digest").mapInArrow(apply, schema)
+    # Deletions may lie in another partition than what they delete, so only the last counts say what is live.
+    return rows.mapInArrow(apply, schema).repartition("digest").mapInArrow(apply, schema).where("copies > 0")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from trendlake.llm.running import checkpointed, with_running_total
+from trendlake.llm.running import checkpointed, numbered, row_number, with_running_total
 from trendlake.llm.words import text_bytes
 
 #: Weights of the sources in code point order, repeating; a null source comes last.
@@ -27,7 +27,7 @@ CELLS = 4096
 CHUNK = 10_000
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
+def word_counts(docs: DataFrame, row: str | None = None) -> DataFrame:
     """``row``, ``doc_id``, ``source`` and ``size`` (words of the text) of each document."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +35,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             sizes = pa.array([len(data.split()) for data in text_bytes(batch["text"])], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], sizes], ["row", "doc_id", "source", "size"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "source", "text")
+    rows = docs.select(row_number(row), F.col("doc_id").cast("long"), "source", "text")
     return rows.mapInArrow(count, "row long, doc_id long, source string, size long")
 
 
@@ -105,11 +105,12 @@ def permuted(index: pa.Array, size: pa.Array, seed: pa.Array) -> pa.Array:
 
 
 def mix_sources(
-    docs: DataFrame, share: float = 1.5, most: int = 2, block: int = 128, shards: int = 64, seed: int = 7
+    docs: DataFrame, share: float = 1.5, most: int = 2, block: int = 128, shards: int = 64, seed: int = 7, row: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents; returns the documents and the spans that the mix takes from them.
 
-    Documents: ``row`` (place in the table), ``doc_id``, ``source``, ``size``,
+    Documents: ``row`` (place in the table, or the stored numbers of the column
+    that ``row`` names), ``doc_id``, ``source``, ``size``,
     ``source_size`` and ``target`` (of the source).  Spans: ``shard``,
     ``slot`` (number of the block among those taken from its source), ``turn``
     (pass over the source), ``row``, and the words ``first`` to ``first +
@@ -118,7 +119,7 @@ def mix_sources(
     document ids, sizes and sources only, so it is the same in every run.
     The number of sources must be small enough for a list on the driver.
     """
-    rows = checkpointed(word_counts(docs))
+    rows = checkpointed(word_counts(docs, row))
     sizes = {row.source: row.size for row in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, share, most)
     order = sorted(sizes, key=lambda source: (source is None, source or ""))
@@ -175,21 +176,21 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     column ``n_chars`` is brought up to date.  See :func:`mix_sources` for
     the options.
     """
-    _, spans = mix_sources(docs, **options)
-    cuts = spans.groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "length"))).alias("cuts"))
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).join(
-        cuts.select(F.col("row").alias("_row"), F.col("cuts").alias("_cuts")), "_row"
-    )
-
     names = docs.columns
+    docs, number = numbered(docs)
+    _, spans = mix_sources(docs, row=number, **options)
+    cuts = spans.groupBy("row", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "length"))).alias("cuts"))
+    # The numbers have done their work once the rows are joined, so the cuts take over their column.
+    rows = docs.join(cuts.select(F.col("row").alias(number), F.col("cuts").alias(f"{number}_cuts")), number)
+    rows = rows.select(*names, F.col(f"{number}_cuts").alias(number))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [taken_text(data, cuts) for data, cuts in zip(text_bytes(batch["text"]), batch["_cuts"].to_pylist(), strict=True)]
+            texts = [taken_text(data, cuts) for data, cuts in zip(text_bytes(batch["text"]), batch[number].to_pylist(), strict=True)]
             columns = [pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    mixed = rows.select(*names, "_cuts").mapInArrow(cut, docs.schema)
+    mixed = rows.mapInArrow(cut, docs.select(names).schema)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else mixed
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import DoubleType
 
 from trendlake.llm.bucket_pairs import pairs_between_groups, with_fine_sketches
 from trendlake.llm.components import connected_components
-from trendlake.llm.running import checkpointed
+from trendlake.llm.running import checkpointed, row_number
 from trendlake.llm.words import text_bytes, window_codes, word_codes
 
 BASE = 1.1
@@ -75,7 +75,7 @@ def likeliest_overlap(size_a: pa.Array, size_b: pa.Array, registers_a: pa.Array,
     return pa.array(np.take_along_axis(overlap, likelihood.argmax(axis=1)[:, None], axis=1)[:, 0])
 
 
-def document_sketches(docs: DataFrame, size: int) -> DataFrame:
+def document_sketches(docs: DataFrame, size: int, row: str | None = None) -> DataFrame:
     """``row`` (place in the table), ``doc_id``, ``n_shingles``, ``content`` (a digest of the set) and ``registers``."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,7 @@ def document_sketches(docs: DataFrame, size: int) -> DataFrame:
                 ["row", "doc_id", "n_shingles", "content", "registers"],
             )
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    rows = docs.select(row_number(row), F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(read, "row long, doc_id long, n_shingles long, content binary, registers binary")
 
 
@@ -152,16 +152,17 @@ def regrouped(members: DataFrame, merged: DataFrame) -> DataFrame:
     return members.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).select(names)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, row: str | None = None) -> DataFrame:
     """One row per document: ``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when their sets of ``size``-word shingles overlap by
     ``percent`` (of the union) or more.  ``component_id`` is the least id that
     links lead to; only that document is kept.  Documents without words are
     linked with nothing, nor are rows without an id, which are always kept.
+    ``row`` names a column of stored row numbers, if there is one.
     Ids should be unique: rows that share one are linked if any of their texts is.
     """
-    sketches = checkpointed(document_sketches(docs, size))
+    sketches = checkpointed(document_sketches(docs, size, row))
     distinct = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("content", "n_shingles", "registers")
     sets = checkpointed(distinct.agg(F.min("doc_id").alias("id")))
 

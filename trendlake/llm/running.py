@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.session import shared_root
+from trendlake.session import new_work_dir, shared_root
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -16,6 +16,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number for each row, and the name of the column that holds it.
+
+    Row numbers that are computed anew in every scan depend on how Spark splits
+    the files, and so on the number of cores.  Stored ones stay, so decisions
+    can be joined back to the rows they were made for.
+    """
+    name = "row_number"
+    while name in docs.columns:
+        name += "_"
+    path = new_work_dir(docs.sparkSession, "rows")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
+
+
+def row_number(stored: str | None) -> Column:
+    """The column ``stored`` that :func:`numbered` added, or else the place of a row in this scan, as ``row``."""
+    return (F.monotonically_increasing_id() if stored is None else F.col(stored)).alias("row")
+
+
 def with_running_total(rows: DataFrame, group: str, cell: Column, order: list[str], size: Column) -> DataFrame:
     """Add ``total_before``: the sum of ``size`` over the rows of the same group that come first.
 
