@@ -8,12 +8,14 @@ costs more than the stage itself.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm import exact_dedup, mixing, near_dedup, packing, quality
 from trendlake.llm.queries import read_table
+from trendlake.llm.running import numbered
 from trendlake.session import new_work_dir
 
 
@@ -23,20 +25,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.good_documents(docs, forest)
 
 
-def _kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of a stored table that were decided to stay; both sides number its rows by their place."""
-    kept = decisions.where("kept").select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").select(*docs.columns)
+def _kept_rows(docs: DataFrame, decide: Callable[..., DataFrame], **options) -> DataFrame:
+    """The rows of a table that ``decide`` keeps, found again by their stored numbers."""
+    rows, number = numbered(docs)
+    kept = decide(rows, row=number, **options).where("kept").select(F.col("row").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of texts that differ in white space at most."""
-    return _kept_rows(docs, exact_dedup.exact_duplicates(docs))
+    return _kept_rows(docs, exact_dedup.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by 80 percent of their five-word shingles or more."""
-    return _kept_rows(docs, near_dedup.near_duplicates(docs, size=5, percent=80))
+    return _kept_rows(docs, near_dedup.near_duplicates, size=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
