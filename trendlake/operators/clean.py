@@ -71,20 +71,17 @@ def dedupe_trending_rows(valid: DataFrame, key: list[str] | None = None,
 
     The survivor is the smallest copy by ``order`` (default: earliest
     ``ingestion_date``, then smallest ``file_key``, then smallest ``views``),
-    with all remaining columns breaking any further tie, so the result does
-    not depend on partitioning.
+    with all remaining columns in turn breaking any further tie, NULL last, so
+    the result does not depend on partitioning.
     """
     key = key or RAW_KEY
     order = order or COPY_ORDER
     rest = [c for c in valid.columns if c not in key and c not in order]
-    best = F.min(F.struct(*order, *rest)).alias("best")
+    ranked = [part for c in rest for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))]
+    best = F.min(F.struct(*order, *ranked)).alias("best")
     return valid.groupBy(*key).agg(best).select(*key, *[F.col(f"best.{c}").alias(c) for c in order + rest])
 
 
-#: Raw columns the fact table does not keep; dropped before deduplication so
-#: the rows sorted and shuffled there are narrower.
-UNUSED_COLUMNS = ["thumbnail_link"]
-
 #: Columns of a staged row that say where it came from.
 LINEAGE = ["file_key", "ingestion_date"]
 
@@ -130,6 +127,9 @@ def clean_trending(raw: DataFrame, now: dt.datetime | None = None, keep_lineage:
 
     Rows with an unparseable trending date are kept with NULL date, year and
     month.  ``now`` fixes ``processed_at``; by default it is the run time.
+    Copies are compared as delivered, and only the one that stays is parsed.
     """
-    valid = filter_valid_rows(cast_metrics(raw)).drop(*UNUSED_COLUMNS)
-    return clean_columns(dedupe_trending_rows(valid), now, keep_lineage)
+    counted = raw.withColumn("view_count", parse_integer("views", "bigint"))
+    valid = counted.where(F.col("video_id").isNotNull() & (F.col("view_count") >= 0))
+    single = dedupe_trending_rows(valid, order=["ingestion_date", "file_key", "view_count"])
+    return clean_columns(cast_metrics(single), now, keep_lineage)

@@ -154,15 +154,13 @@ def late_arrivals(trend_rows: DataFrame) -> DataFrame:
 
 
 def notice_records(file_notices: DataFrame) -> DataFrame:
-    """One row per object record of distinct notices: decoded key, bucket and size.
+    """One row per object record of all notices: decoded key, bucket and size.
 
-    Deliveries of one notice id count once.  Keys are URL-decoded with ``+``
-    as a space; a ``%`` that starts no escape stays as it is.  A missing size is 0.
+    Notices are not told apart by their ids, which need not be unique.  Keys
+    are URL-decoded with ``+`` as a space; a ``%`` that starts no escape stays
+    as it is.  A missing size is 0.
     """
-    notices = file_notices.groupBy("notice_id").agg(
-        F.min_by("body", "received_at").alias("body"), F.min("received_at").alias("received_at")
-    )
-    records = notices.select(
+    records = file_notices.select(
         "received_at", F.explode(F.from_json("body", NOTICE_SCHEMA).getField("Records")).alias("r")
     )
     raw_key = F.col("r.s3.object.key")
@@ -181,11 +179,12 @@ def route_file_events(file_notices: DataFrame) -> DataFrame:
     Records of size 0 and keys that are not ``csv/...csv`` or ``json/...json``
     (case-sensitive) are skipped.  Region and date come from the key's second
     and third segments, ``unknown`` when the key is too short.  When a key was
-    notified more than once, its latest notification wins.
+    notified more than once, its latest notification wins, then the larger
+    size, then the later bucket.
     """
     routed = notice_records(file_notices).withColumn("file_type", file_type_of_key("object_key"))
     routed = routed.where((F.col("byte_size") != 0) & F.col("file_type").isNotNull())
-    latest = F.max_by(F.struct("bucket", "byte_size", "file_type"), F.struct("received_at", "byte_size"))
+    latest = F.max_by(F.struct("bucket", "byte_size", "file_type"), F.struct("received_at", "byte_size", "bucket"))
     return (
         routed.groupBy("object_key")
         .agg(latest.alias("n"))

@@ -264,3 +264,29 @@ def approx_views_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataF
             F.col("q")[1].cast("bigint").alias("p90_views"),
         )
     )
+
+
+def category_affinity(described: DataFrame) -> DataFrame:
+    """Per region and category: its share of the region's rows, against its share of all rows.
+
+    An ``affinity`` above 1 means that the category is more popular in the
+    region than overall.  ``category_position`` 1 is the region's dominant
+    category.  Categories are told apart by id, because titles are localised.
+    """
+    known = described.where("category_id is not null").groupBy("region", "category_id").agg(
+        F.max("category_title").alias("category_title"), F.count(F.lit(1)).alias("trending_rows")
+    )
+    # From here on there is one row per region and category.
+    region, category, everything = Window.partitionBy("region"), Window.partitionBy("category_id"), Window.partitionBy()
+    rows = F.col("trending_rows")
+    shares = known.withColumns(
+        {
+            "region_share_pct": rows / F.sum(rows).over(region) * 100,
+            "overall_share_pct": F.sum(rows).over(category) / F.sum(rows).over(everything) * 100,
+        }
+    )
+    position = F.row_number().over(region.orderBy(F.desc("trending_rows"), "category_id"))
+    return shares.select(
+        "region", "category_id", "category_title", "trending_rows", "region_share_pct", "overall_share_pct",
+        (F.col("region_share_pct") / F.col("overall_share_pct")).alias("affinity"), position.alias("category_position"),
+    )

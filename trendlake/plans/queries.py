@@ -10,6 +10,8 @@ output for every distinct input it meets, which makes each rule auditable.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from trendlake.functions import (
     text_length,
     views_per_day,
 )
-from trendlake.operators import categories, clean, enrich, files, movements, ranking, reports
+from trendlake.operators import activity, categories, clean, enrich, files, forecast, movements, ranking, recovery, reports
 from trendlake.operators.monitor import stage_row_counts as count_stages
 from trendlake.schemas import FLAG_COLUMNS
 from trendlake.session import apply_recommended_conf, new_work_dir
@@ -373,6 +375,24 @@ def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return movements.feed_gaps(inputs.raw_files(spark, folder))
 
 
+def active_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct channels of the last 1, 7 and 30 days per region and day, from a stored table of each day's channels."""
+    path = new_work_dir(spark, "channel_days")
+    activity.channel_days(clean_rows(spark, folder)).write.parquet(path)
+    return activity.active_channels(spark.read.parquet(path))
+
+
+def forecast_next_day_views(spark: SparkSession, folder: str, split: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
+    """Forecast views of the next day for every video and day from ``split`` on, learned from the days before."""
+    return forecast.forecast_next_day_views(forecast.daily_views(clean_rows(spark, folder)), split)
+
+
+def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which categories dominate in each region, and where one is more popular than overall."""
+    titled = enrich.join_categories(clean_rows(spark, folder), category_mapping(spark, folder))
+    return reports.category_affinity(titled)
+
+
 # Files and monitoring ----------------------------------------------------------
 
 
@@ -387,6 +407,19 @@ def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return files.file_row_counts(_raw(spark, folder), inputs.category_docs(spark, folder))
 
 
+def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row that cannot enter the fact table, with the reasons, kept in a table of its own."""
+    path = new_work_dir(spark, "rejected_rows")
+    recovery.store_rejected_rows(spark, _raw(spark, folder), inputs.raw_files(spark, folder), path)
+    return recovery.read_rejected_rows(spark, path)
+
+
+def missed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV and JSON files that no notification could hand over, with the reason."""
+    apply_recommended_conf(spark)
+    return recovery.missed_files(inputs.raw_files(spark, folder), inputs.file_notices(spark, folder))
+
+
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per trending CSV file: raw, invalid, bad-date and repeated rows, and header validity."""
     return files.file_quality_report(_raw(spark, folder), inputs.raw_files(spark, folder))

@@ -51,6 +51,15 @@ _RATIO = (
     "THEN CAST(likes AS DOUBLE) / (CAST(likes AS DOUBLE) + dislikes) * 100 ELSE 0.0 END"
 )
 
+#: Order of copies that nothing else tells apart: by their texts, column by column.
+_TEXT_ORDER = ", ".join(
+    f"trend_rows.{c} NULLS LAST"
+    for c in (
+        "title", "channel_title", "category_id", "publish_time", "tags", "views", "likes", "dislikes", "comment_count",
+        "thumbnail_link", "comments_disabled", "ratings_disabled", "video_error_or_removed", "description",
+    )
+)
+
 #: Raw rows with counters and the category id parsed.
 PARSED_ROWS = f"""
 parsed AS (
@@ -58,7 +67,8 @@ parsed AS (
          {_int('category_id', 'INTEGER')} AS category_id, publish_time, tags,
          {_int('views')} AS views, {_int('likes')} AS likes, {_int('dislikes')} AS dislikes,
          {_int('comment_count')} AS comment_count, thumbnail_link, comments_disabled,
-         ratings_disabled, video_error_or_removed, description, region, ingestion_date
+         ratings_disabled, video_error_or_removed, description, region, ingestion_date,
+         row_number() OVER (ORDER BY {_TEXT_ORDER}) AS text_order
   FROM trend_rows
 )"""
 
@@ -69,11 +79,7 @@ deduped AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY video_id, trending_date, region
-      ORDER BY ingestion_date NULLS FIRST, file_key NULLS FIRST, views NULLS FIRST,
-               title NULLS FIRST, channel_title NULLS FIRST, category_id NULLS FIRST,
-               publish_time NULLS FIRST, tags NULLS FIRST, likes NULLS FIRST, dislikes NULLS FIRST,
-               comment_count NULLS FIRST, thumbnail_link NULLS FIRST, comments_disabled NULLS FIRST,
-               ratings_disabled NULLS FIRST, video_error_or_removed NULLS FIRST, description NULLS FIRST
+      ORDER BY ingestion_date NULLS FIRST, file_key NULLS FIRST, views, text_order
     ) AS rn FROM valid
   ) WHERE rn = 1
 )"""
@@ -394,13 +400,10 @@ UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM clean)
 UNION ALL SELECT 'category_rows', (SELECT count(*) FROM mapping)
 UNION ALL SELECT 'enriched_rows', (SELECT count(*) FROM enriched)"""
 
-ROUTE_FILE_EVENTS = """
-WITH notices AS (
-  SELECT notice_id, arg_min(body, received_at) AS body, min(received_at) AS received_at
-  FROM file_notices GROUP BY notice_id
-),
+#: Object records of all notifications, with their decoded keys and file types.
+NOTICE_RECORDS = """
 records AS (
-  SELECT received_at, unnest(CAST(json_extract(body, '$.Records') AS JSON[])) AS r FROM notices
+  SELECT received_at, unnest(CAST(json_extract(body, '$.Records') AS JSON[])) AS r FROM file_notices
   WHERE json_type(json_extract(body, '$.Records')) = 'ARRAY'
 ),
 keyed AS (
@@ -413,8 +416,10 @@ routed AS (
   SELECT *, CASE WHEN starts_with(object_key, 'csv/') AND ends_with(object_key, '.csv') THEN 'csv'
                  WHEN starts_with(object_key, 'json/') AND ends_with(object_key, '.json') THEN 'json' END AS file_type
   FROM keyed
-)
-SELECT object_key, arg_max(bucket, (received_at, byte_size)) AS bucket,
+)"""
+
+ROUTE_FILE_EVENTS = f"""WITH {NOTICE_RECORDS.lstrip()}
+SELECT object_key, arg_max(bucket, (received_at, byte_size, bucket)) AS bucket,
        arg_max(byte_size, (received_at, byte_size)) AS byte_size, arg_max(file_type, received_at) AS file_type,
        CASE WHEN len(string_split(object_key, '/')) >= 3 THEN string_split(object_key, '/')[2] ELSE 'unknown' END
          AS region,
@@ -422,6 +427,65 @@ SELECT object_key, arg_max(bucket, (received_at, byte_size)) AS bucket,
          AS file_date
 FROM routed WHERE byte_size <> 0 AND file_type IS NOT NULL GROUP BY object_key"""
 
+MISSED_FILES = f"""WITH {NOTICE_RECORDS.lstrip()},
+typed AS (
+  SELECT *, string_split(file_key, '/') AS parts,
+         CASE WHEN starts_with(file_key, 'csv/') AND ends_with(file_key, '.csv') THEN 'csv'
+              WHEN starts_with(file_key, 'json/') AND ends_with(file_key, '.json') THEN 'json' END AS file_type
+  FROM raw_files WHERE byte_size > 0
+)
+SELECT file_key, file_type, CASE WHEN len(parts) >= 3 THEN parts[2] ELSE 'unknown' END AS region,
+       CASE WHEN len(parts) >= 4 THEN parts[3] ELSE 'unknown' END AS file_date, byte_size, landed_at,
+       CASE WHEN file_key IN (SELECT object_key FROM keyed) THEN 'no_size' ELSE 'no_notice' END AS reason
+FROM typed
+WHERE file_type IS NOT NULL AND file_key NOT IN (SELECT object_key FROM keyed WHERE byte_size <> 0)"""
+
+QUARANTINE_REJECTED_ROWS = f"""
+WITH checked AS ({VALIDATE_CSV_HEADERS}
+),
+reasoned AS (
+  SELECT *, list_filter([
+      CASE WHEN coalesce({_int('views')}, -1) < 0 THEN 'invalid_views' END,
+      CASE WHEN video_id IS NULL THEN 'missing_video_id' END,
+      CASE WHEN file_key NOT IN (SELECT file_key FROM checked WHERE valid) THEN 'rejected_file' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM trend_rows
+)
+SELECT * FROM reasoned WHERE len(reasons) > 0"""
+
+ACTIVE_CHANNELS = f"""WITH {CLEAN_ROWS.lstrip()},
+seen AS (
+  SELECT DISTINCT region, trending_date AS day, channel_title FROM clean
+  WHERE trending_date IS NOT NULL AND channel_title IS NOT NULL
+),
+firsts AS (SELECT region, channel_title, min(day) AS day FROM seen GROUP BY ALL),
+calendar AS (
+  SELECT region, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS trending_date
+  FROM seen GROUP BY region
+)
+SELECT c.region, c.trending_date,
+       count(DISTINCT channel_title) FILTER (s.day = c.trending_date) AS channels_1d,
+       count(DISTINCT channel_title) FILTER (s.day > c.trending_date - 7) AS channels_7d,
+       count(DISTINCT channel_title) AS channels_30d,
+       (SELECT count(*) FROM firsts f WHERE f.region = c.region AND f.day = c.trending_date) AS new_channels
+FROM calendar c LEFT JOIN seen s ON s.region = c.region AND s.day BETWEEN c.trending_date - 29 AND c.trending_date
+GROUP BY c.region, c.trending_date"""
+
+CATEGORY_AFFINITY = f"""WITH {ENRICHED_ROWS.lstrip()},
+counted AS (
+  SELECT region, category_id, max(category_title) AS category_title, count(*) AS trending_rows
+  FROM joined WHERE category_id IS NOT NULL GROUP BY region, category_id
+),
+shares AS (
+  SELECT *, trending_rows / sum(trending_rows) OVER (PARTITION BY region) * 100 AS region_share_pct,
+         sum(trending_rows) OVER (PARTITION BY category_id) / sum(trending_rows) OVER () * 100 AS overall_share_pct
+  FROM counted
+)
+SELECT region, category_id, category_title, trending_rows, region_share_pct, overall_share_pct,
+       region_share_pct / overall_share_pct AS affinity,
+       CAST(row_number() OVER (PARTITION BY region ORDER BY trending_rows DESC, category_id) AS INTEGER) AS category_position
+FROM shares"""
+
 CHANNEL_NAME_VARIANTS = """
 SELECT region, channel_title, list_sort(list(raw_name)) AS raw_names, count(*) AS variant_count,
        CAST(sum(n) AS BIGINT) AS row_count
@@ -479,6 +543,10 @@ BY_QUERY = {
     "content_type": CONTENT_TYPE,
     "stage_row_counts": STAGE_ROW_COUNTS,
     "route_file_events": ROUTE_FILE_EVENTS,
+    "recover_missed_files": MISSED_FILES,
+    "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS,
+    "active_channels": ACTIVE_CHANNELS,
+    "category_affinity": CATEGORY_AFFINITY,
     "channel_name_variants": CHANNEL_NAME_VARIANTS,
     "category_title_changes": CATEGORY_TITLE_CHANGES,
 }

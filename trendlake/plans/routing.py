@@ -1,29 +1,32 @@
-"""Hand newly notified files to the cleaning or the category job, each file once.
-
-Object-created notifications are routed (:func:`trendlake.operators.files.route_file_events`);
-routed keys already handed over are looked up in a ledger table and skipped,
-so a notification delivered twice, or a rerun over the same notifications,
-processes nothing again.  CSV files go through header alignment and cleaning
-into ``trending_videos`` (append once); JSON files join the category document
-history, and both category tables are rebuilt.  Skipped records (empty or
-unsupported objects) are logged with their reason.
-
-The list of new keys is gathered on the driver to name the files to read: it
-is one batch of notifications, bounded by the files that landed since the last
-run, never by the size of the data.
+"""Hand raw files to the cleaning or the category job, each file once.
+
+Files are named by object-created notifications
+(:func:`trendlake.operators.files.route_file_events`), or found in the raw zone
+although no notification handed them over.  CSV files go through header
+alignment and cleaning into ``trending_videos`` (append once); JSON files join
+the category document history, and both category tables are rebuilt.
+
+A ledger table holds the keys handed over.  New files are taken in slices of
+bounded size: a slice is processed, then entered in the ledger, then the next
+one is looked up.  A run that stops between two slices has lost nothing and
+repeats nothing; one that stops within a slice takes the slice again, and both
+jobs skip what they have stored already.  Only the keys of one slice are ever
+on the driver.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions import date_of_key, region_of_key
 from trendlake.operators import categories, files
+from trendlake.operators.recovery import missed_files
 from trendlake.operators.upsert import append_once, read_table_or_none
-from trendlake.session import apply_recommended_conf
+from trendlake.session import apply_recommended_conf, new_work_dir
 from trendlake.sources import csv_files, json_files, tables
 from trendlake.streaming.categories import add_documents, rebuild_categories
 from trendlake.streaming.trending import clean_files
@@ -31,26 +34,54 @@ from trendlake.streaming.trending import clean_files
 log = logging.getLogger(__name__)
 
 LEDGER = "routed_files"
+LEDGER_SCHEMA = "object_key string, file_type string, run_id string, handed_at timestamp"
+
+#: Files that are handed over at a time.
+SLICE = 10_000
 
 
-def dispatch_file_events(spark: SparkSession, file_notices: DataFrame, files_root: str,
-                         tables_root: str) -> DataFrame:
-    """Process the routed files not handed over before; returns the keys handed over now."""
+def dispatch_file_events(spark: SparkSession, file_notices: DataFrame, files_root: str, tables_root: str,
+                         slice_files: int = SLICE) -> DataFrame:
+    """Process the routed files not handed over before; returns the files handed over now."""
     apply_recommended_conf(spark)
-    skipped = files.skipped_file_events(file_notices).groupBy("reason").count().collect()
-    for row in skipped:
+    for row in files.skipped_file_events(file_notices).groupBy("reason").count().collect():
         log.info("skipped %d %s file records", row["count"], row["reason"])
+    routed = files.route_file_events(file_notices).select("object_key", "file_type")
+    return hand_over(spark, routed, files_root, tables_root, slice_files)
 
-    ledger_path = tables.table_path(tables_root, LEDGER)
-    routed = files.route_file_events(file_notices)
-    ledger = read_table_or_none(spark, ledger_path)
-    if ledger is not None:
-        routed = routed.join(ledger.select("object_key"), "object_key", "left_anti")
-    new = routed.select("object_key", "file_type").collect()
-    root = files_root.rstrip("/")
-    csv_paths = [f"{root}/{r.object_key}" for r in new if r.file_type == "csv"]
-    json_paths = [f"{root}/{r.object_key}" for r in new if r.file_type == "json"]
 
+def recover_missed_files(spark: SparkSession, raw_files: DataFrame, file_notices: DataFrame, files_root: str, tables_root: str,
+                         slice_files: int = SLICE) -> DataFrame:
+    """Process the raw files that no notification could hand over, unless done before; returns those handed over now."""
+    apply_recommended_conf(spark)
+    missed = missed_files(raw_files, file_notices).select(F.col("file_key").alias("object_key"), "file_type")
+    return hand_over(spark, missed, files_root, tables_root, slice_files)
+
+
+def hand_over(spark: SparkSession, wanted: DataFrame, files_root: str, tables_root: str, slice_files: int = SLICE) -> DataFrame:
+    """Process the ``wanted`` files (``object_key``, ``file_type``) that the ledger does not hold, slice by slice."""
+    ledger_path, run_id = tables.table_path(tables_root, LEDGER), uuid.uuid4().hex
+    listed = new_work_dir(spark, "wanted-files")
+    wanted.write.parquet(listed)
+    wanted = spark.read.parquet(listed)
+    while True:
+        ledger = read_table_or_none(spark, ledger_path, LEDGER_SCHEMA)
+        pending = wanted if ledger is None else wanted.join(ledger, "object_key", "left_anti")
+        taken = pending.orderBy("object_key").limit(slice_files).collect()
+        if not taken:
+            break
+        process_files(spark, taken, files_root.rstrip("/"), tables_root)
+        entries = spark.createDataFrame([(row.object_key, row.file_type, run_id) for row in taken], "object_key string, file_type string, run_id string")
+        entries.withColumn("handed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(ledger_path)
+        log.info("handed over %d files", len(taken))
+    handed = spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger.where(F.col("run_id") == run_id)
+    return handed.select("object_key", "file_type")
+
+
+def process_files(spark: SparkSession, taken: list[Row], root: str, tables_root: str) -> None:
+    """Clean the CSV files and take in the category documents of one slice."""
+    csv_paths = [f"{root}/{row.object_key}" for row in taken if row.file_type == "csv"]
+    json_paths = [f"{root}/{row.object_key}" for row in taken if row.file_type == "json"]
     if csv_paths:
         append_once(spark, clean_files(spark, root, csv_paths), tables.table_path(tables_root, "trending_videos"))
     if json_paths:
@@ -59,8 +90,3 @@ def dispatch_file_events(spark: SparkSession, file_notices: DataFrame, files_roo
         docs = docs.withColumns({"region": region_of_key("file_key"), "ingestion_date": date_of_key("file_key")})
         add_documents(spark, categories.normalize_category_docs(docs, keep=("file_key",)), tables_root)
         rebuild_categories(spark, tables_root)
-
-    handed = spark.createDataFrame([(r.object_key, r.file_type) for r in new], "object_key string, file_type string")
-    handed.withColumn("handed_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
-    log.info("handed over %d csv and %d json files", len(csv_paths), len(json_paths))
-    return handed
