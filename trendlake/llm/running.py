@@ -27,7 +27,7 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     while name in docs.columns:
         name += "_"
     path = new_work_dir(docs.sparkSession, "rows")
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(name, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path), name
 
 
