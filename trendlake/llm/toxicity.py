@@ -98,11 +98,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, sample: int) -> DataFram
     return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_labelled")).select("text", "label")
 
 
-def learn_scores(docs: DataFrame, training: DataFrame, vocabulary: int) -> tuple[dict[bytes, float], float]:
-    """Scores of the words that speak for toxicity, and the loss for any other token."""
+def learn_scores(docs: DataFrame, training: DataFrame) -> tuple[dict[bytes, float], float]:
+    """Scores of the words that speak for toxicity, and the loss for any other token.
+
+    Every word that is frequent enough takes part; the bounded training sample bounds their number.
+    """
     counts = count_words(training)
     frequent = counts.where((F.col("toxic") >= MIN_COUNT) & (F.octet_length("word") > 0))
-    chosen = frequent.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "word").limit(vocabulary).collect()
+    chosen = frequent.orderBy("word").collect()
     totals = counts.where(F.octet_length("word") == 0).collect()
     if not chosen or not totals or not totals[0].clean:
         return {}, 0.0
@@ -145,17 +148,16 @@ def fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), max(0.0, float(weights[1]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, vocabulary: int = 50_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
     Words and curve are learned from at most ``sample`` toxic and ``sample``
     clean labelled documents that aren't held out; word frequencies come from
-    all documents.  At most ``vocabulary`` words can speak for toxicity.  Null
-    and empty texts have no evidence and get the score of such documents, as
+    all documents.  Null and empty texts have no evidence and get the score of such documents, as
     does every document if no label was given.
     """
     training = training_sample(docs, labels, sample)
-    scores, gap = learn_scores(docs, training, vocabulary)
+    scores, gap = learn_scores(docs, training)
     known = measure(training, "label", "int", scores, gap).toPandas()
     base, slope = fit_curve(known["evidence"].to_numpy(), known["label"].to_numpy()) if len(known) else (-4.0, 1.0)
     score = 1 / (1 + F.exp(-(F.lit(base) + slope * F.log1p("evidence"))))
