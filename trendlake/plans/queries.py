@@ -33,7 +33,7 @@ from trendlake.functions import (
     text_length,
     views_per_day,
 )
-from trendlake.operators import activity, categories, clean, enrich, files, forecast, movements, ranking, recovery, reports
+from trendlake.operators import activity, categories, clean, enrich, files, forecast, movements, ranking, recovery, reports, restatements
 from trendlake.operators.monitor import stage_row_counts as count_stages
 from trendlake.schemas import FLAG_COLUMNS
 from trendlake.session import apply_recommended_conf, new_work_dir
@@ -369,6 +369,17 @@ def trending_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's rows and views have moved since the month ended."""
+    valid = clean.filter_valid_rows(clean.cast_metrics(_raw(spark, folder)))
+    return restatements.monthly_restatements(movements.trending_revisions(valid))
+
+
+def trend_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of videos that stay on trending for longer than any number of days, per region."""
+    return restatements.trend_survival(clean_rows(spark, folder))
+
+
 def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of days on which a region delivered no usable trending file."""
     apply_recommended_conf(spark)

@@ -486,6 +486,38 @@ SELECT region, category_id, category_title, trending_rows, region_share_pct, ove
        CAST(row_number() OVER (PARTITION BY region ORDER BY trending_rows DESC, category_id) AS INTEGER) AS category_position
 FROM shares"""
 
+MONTHLY_RESTATEMENTS = f"""WITH {PARSED_ROWS.lstrip()},
+dated AS (
+  SELECT *, {_DATE.format(c='trending_date')} AS day FROM parsed WHERE video_id IS NOT NULL AND views >= 0
+),
+snapshots AS (
+  SELECT region, day, arg_max(views, (ingestion_date, file_key, views)) AS current_views,
+         arg_max(views, (ingestion_date, file_key, views)) FILTER (CAST(ingestion_date AS DATE) <= last_day(day)) AS reported_views
+  FROM dated WHERE day IS NOT NULL GROUP BY video_id, trending_date, region, day
+),
+months AS (
+  SELECT region, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+         count(s.reported_views) AS reported_rows, CAST(coalesce(sum(s.reported_views), 0) AS BIGINT) AS reported_views,
+         count(*) AS current_rows, CAST(sum(s.current_views) AS BIGINT) AS current_views,
+         count(*) FILTER (s.reported_views <> s.current_views) AS corrected_rows
+  FROM snapshots s GROUP BY ALL
+)
+SELECT *, CASE WHEN reported_views <> 0 THEN (current_views - reported_views) / reported_views * 100 END AS views_change_pct
+FROM months"""
+
+TREND_SURVIVAL = f"""WITH {CLEAN_ROWS.lstrip()},
+videos AS (
+  SELECT region, video_id, max(trending_date) - min(trending_date) + 1 AS lasted, max(trending_date) AS last_day
+  FROM clean WHERE trending_date IS NOT NULL GROUP BY region, video_id
+),
+ends AS (SELECT region, max(last_day) AS data_end, max(lasted) AS longest FROM videos GROUP BY region),
+numbers AS (SELECT region, data_end, CAST(unnest(range(1, longest + 1)) AS INTEGER) AS day_number FROM ends),
+days AS (
+  SELECT n.region, day_number, count(*) AS at_risk, count(*) FILTER (lasted = day_number AND last_day < data_end) AS ended
+  FROM numbers n JOIN videos v ON v.region = n.region AND v.lasted >= day_number GROUP BY n.region, day_number
+)
+SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY region ORDER BY day_number) AS survival FROM days"""
+
 CHANNEL_NAME_VARIANTS = """
 SELECT region, channel_title, list_sort(list(raw_name)) AS raw_names, count(*) AS variant_count,
        CAST(sum(n) AS BIGINT) AS row_count
@@ -547,6 +579,8 @@ BY_QUERY = {
     "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS,
     "active_channels": ACTIVE_CHANNELS,
     "category_affinity": CATEGORY_AFFINITY,
+    "monthly_restatements": MONTHLY_RESTATEMENTS,
+    "trend_survival": TREND_SURVIVAL,
     "channel_name_variants": CHANNEL_NAME_VARIANTS,
     "category_title_changes": CATEGORY_TITLE_CHANGES,
 }
