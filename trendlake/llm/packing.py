@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -23,18 +24,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from trendlake.llm.words import text_bytes
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Words whose ids a worker remembers; beyond that it starts anew.
 REMEMBERED = 1_500_000
+#: Longer words, in bytes, are looked up each time, so that the remembered ones stay small.
+LONG_WORD = 64
+#: Latin characters that composition leaves as they are and that become one lower-case character.
+LATIN = "!-~\u00a1-\u012f\u0131-\u017f"
 FLUSH_BYTES = 16 << 20
 ID_BYTES = 4
 
 
-def ascii_pattern(settings: dict) -> regex.Pattern | None:
-    """How a tokenizer cuts lower-cased ASCII words, if it does nothing else to them before its model."""
+def latin_pattern(settings: dict) -> regex.Pattern | None:
+    """How a tokenizer cuts lower-cased Latin words, if all it does to the parts is to spell them by bytes."""
     normal = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
     cutting = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
     if normal != ["NFC", "Replace", "Lowercase"] or [step["type"] for step in cutting] != ["Split", "ByteLevel"]:
@@ -46,8 +52,8 @@ class WordIds(dict):
     """Maps a word (bytes) to its token ids, as little-endian unsigned 32-bit numbers.
 
     The tokenizer drops white space and joins nothing across it, so a text's
-    ids are those of its words in order.  Plain ASCII words are cut here and
-    go straight to the tokenizer's model, which is twice as fast.
+    ids are those of its words in order.  Latin words are cut here and go
+    straight to the tokenizer's model, which is twice as fast.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -56,16 +62,21 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         settings = json.loads(tokenizer_json)
-        self.pattern = ascii_pattern(settings)
-        self.special = tuple(token["content"] for token in settings["added_tokens"])
+        self.pattern = latin_pattern(settings)
+        special = "|".join(regex.escape(token["content"]) for token in settings["added_tokens"])
+        self.latin = re.compile(f"(?!.*(?:{special}))[{LATIN}]+" if special else f"[{LATIN}]+").fullmatch
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xA1, 0x180)}
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if len(word) > LONG_WORD:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
             self.parts.clear()
-        text = word.decode(errors="replace")
-        if self.pattern and text.isascii() and text.isprintable() and not any(mark in text for mark in self.special):
+        if self.pattern and self.latin(text):
             ids = b"".join(map(self._part, self.pattern.findall(text.lower())))
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -75,7 +86,8 @@ class WordIds(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
+            spelled = part if part.isascii() else part.translate(self.spelling)
+            ids = self.parts[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
         return ids
 
     def of(self, words: list[bytes]) -> bytes:
@@ -98,13 +110,13 @@ class Packer:
         ids += end
         total, start = len(ids) // ID_BYTES, 0
         while start < total:
-            start += self._place(doc, start, ids[start * ID_BYTES :], total)
+            start += self._place(doc, start, ids, total)
 
     def _place(self, doc: int | None, start: int, ids: bytes, total: int) -> int:
-        """Place as much as goes into one window; returns the number of ids placed."""
-        count = len(ids) // ID_BYTES
+        """Place as much of a document's ids from ``start`` on as goes into one window; returns how many."""
+        count = total - start
         if count >= self.size:
-            self.full.append([(doc, start, ids[: self.size * ID_BYTES], total)])
+            self.full.append([(doc, start, ids[start * ID_BYTES : (start + self.size) * ID_BYTES], total)])
             return self.size
         fitting = [window for window in self.open if window[0] + count <= self.size]
         if fitting:
@@ -115,7 +127,7 @@ class Packer:
             window = max(self.open, key=lambda w: w[0])
             count = self.size - window[0]
         window[0] += count
-        window.append((doc, start, ids[: count * ID_BYTES], total))
+        window.append((doc, start, ids[start * ID_BYTES : (start + count) * ID_BYTES], total))
         if window[0] == self.size:
             self.open.remove(window)
             self.full.append(window[1:])
