@@ -1,8 +1,10 @@
 """All close pairs of documents that share a bucket but not a group, in tasks of bounded size.
 
 A bucket is cut into tiles of at most a few thousand documents a side.  In a
-tile, fine sketches of all pairs of different groups are compared as arrays, so
-that only pairs near the threshold ever become rows.
+tile, all pairs of different groups are compared as arrays, so that only pairs
+near the threshold ever become rows.  The registers that made the buckets are
+compared first; fine sketches are made and sent only for documents that have a
+likely partner by them.
 """
 
 from __future__ import annotations
@@ -99,6 +101,38 @@ def tiles_of(members: DataFrame) -> DataFrame:
     )
 
 
+def likely_members(members: DataFrame, sets: DataFrame, overlap: float, rows: int) -> DataFrame:
+    """The ``members`` of buckets in which another component has a document whose registers agree often enough.
+
+    Two sets agree in a register at least as often as they overlap, so a pair
+    that overlaps by ``overlap`` is lost only if it is five deviations below that.
+    ``sets`` has ``id``, ``n_shingles`` and ``registers``, of which each band takes ``rows``.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_tiles(batches):
+            ids, groups, sizes = (table[name].to_numpy() for name in ("id", "component", "n_shingles"))
+            registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(len(table), -1)
+            count = registers.shape[1]
+            least = count * overlap - 5 * np.sqrt(count * overlap * (1 - overlap))
+            right, likely = np.flatnonzero(table["right"].to_numpy()), np.zeros(len(table), bool)
+            for row in np.flatnonzero(table["left"].to_numpy()):
+                able = (groups[right] != groups[row]) & (ids[right] != ids[row])
+                able &= np.minimum(sizes[right], sizes[row]) >= overlap * np.maximum(sizes[right], sizes[row])
+                at = right[able]
+                same, earlier = registers[at] == registers[row], table["band"][int(row)].as_py()
+                # A pair counts in the first bucket that it shares.
+                met = same[:, : earlier * rows].reshape(len(at), earlier, rows).all(axis=2).any(axis=1)
+                partners = at[(np.count_nonzero(same, axis=1) >= least) & ~met]
+                likely[partners] = True
+                likely[row] |= len(partners) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[likely]), table["band"].combine_chunks().filter(pa.array(likely))], ["id", "band"])
+
+    tiles = tiles_of(members).join(sets.select("id", "n_shingles", "registers"), "id")
+    found = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "id long, band int")
+    return members.join(found.distinct(), ["id", "band"], "left_semi").select(members.columns)
+
+
 def with_fine_sketches(sets: DataFrame, texts: DataFrame, shingles: Callable[[bytes], np.ndarray]) -> DataFrame:
     """``id``, ``size``, ``bands`` and ``fine`` of the ``sets`` (``id``, ``n_shingles``, ``bands``) that ``texts`` has."""
 

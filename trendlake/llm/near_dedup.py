@@ -10,8 +10,8 @@ and the rest is verified on the full sets.
 Documents with equal sets are joined first.  In each bucket of a band all
 documents are compared with one of them, the one that shares most buckets:
 copies differ least from their common source.  Then every pair that shares a
-band but still no group is compared, first by finer sketches, so that no link
-depends on the choice of the one.
+band but still no group is compared, first by registers and by finer sketches,
+so that no link depends on the choice of the one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from trendlake.llm.bucket_pairs import pairs_between_groups, with_fine_sketches
+from trendlake.llm.bucket_pairs import likely_members, pairs_between_groups, with_fine_sketches
 from trendlake.llm.components import connected_components
 from trendlake.llm.running import checkpointed, row_number
 from trendlake.llm.words import text_bytes, window_codes, word_codes
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, row: str
 
     keyed = sets.select("id", "n_shingles", bands(rows).alias("bands"))
     apart = keyed.join(groups, "id").select("id", "component", F.posexplode("bands").alias("band", "key"))
-    apart = checkpointed(still_apart(apart))
+    apart = checkpointed(likely_members(checkpointed(still_apart(apart)), sets, percent / 100, rows))
     texts = checkpointed(texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id"))
     fine = checkpointed(with_fine_sketches(keyed, texts, lambda data: shingles(data, size)))
     # The nearest ones first: they join most of what belongs together, which leaves few pairs to compare in full.
