@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from made_docs import ODD, documents, sentence
 from pyspark.sql import functions as F
 
 from trendlake.llm.mixing import mix_sources, mixed_documents, permuted, source_targets
-from trendlake.llm.packing import pack_documents
+from trendlake.llm.packing import WordIds, pack_documents
 from trendlake.llm.sharding import assign_shards
 from trendlake.llm.token_counts import WORD_START, PieceCounter, count_tokens, sentencepiece_vocabulary
 
@@ -60,6 +61,17 @@ def test_token_counts_of_odd_rows(spark):
     assert count_tokens(documents(spark, ODD).limit(0), ["a"]).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
+def test_words_have_the_ids_that_the_tokenizer_gives_them():
+    settings = Path(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json").read_text()
+    known, letters = WordIds(settings), [chr(code) for code in range(0xA1, 0x180)]
+    words = [a + b + "x1" for a in letters for b in "AÉŽ'9ª"] + ["<|endoftext|>", "a<|endoftext|>b", "L'ÉTÉ's", "e\u0301", "字" * 5000, "long" * 9000]
+    for word in words:
+        ids = known.tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(known.of([word.encode()]), "<u4").tolist() == ids
+    assert max(map(len, known)) <= 64
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
 def test_packed_pieces_give_back_the_ids_of_every_document(spark):
     from tokenizers import Tokenizer
