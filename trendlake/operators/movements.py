@@ -21,6 +21,9 @@ from trendlake.operators.files import validate_csv_headers
 from trendlake.operators.reports import percent_of
 from trendlake.schemas import REGIONS
 
+#: What a spreadsheet makes of a video id that starts like a formula.
+BROKEN_ID = "#NAME?"
+
 
 def channel_daily_momentum(ranked: DataFrame) -> DataFrame:
     """Per video, region and trending day: the change of views and rank since the previous such day.
@@ -104,6 +107,36 @@ def tag_trends(clean: DataFrame) -> DataFrame:
     return monthly.withColumn("previous_video_count", previous.cast("bigint"))
 
 
+def tag_pairs(clean: DataFrame, min_videos: int = 2) -> DataFrame:
+    """Pairs of tags that at least ``min_videos`` videos have both, and how much oftener than by chance (``lift``).
+
+    A video has every tag that any of its rows has; tags are read as in
+    :func:`tag_trends`.  Pairs are made from the tags of one video.  Rows whose
+    id a spreadsheet broke form one video with very many tags: it makes no
+    pairs, but counts for those that another video makes.
+    """
+    if min_videos < 2:
+        raise ValueError("min_videos must be 2 or more")
+    tags = F.explode(F.transform("tags_array", lambda tag: F.btrim(tag, F.lit('"'))))
+    tagged = clean.select("video_id", tags.alias("tag")).where("tag <> ''").distinct()
+    videos = tagged.agg(F.count_distinct("video_id")).first()[0]
+    broken = F.max(F.col("video_id") == BROKEN_ID)
+    uses = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("videos"), broken.alias("broken")).where(F.col("videos") >= min_videos)
+
+    own = tagged.where(F.col("video_id") != BROKEN_ID).join(uses.select("tag"), "tag", "left_semi")
+    lists = own.groupBy("video_id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    first = lists.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = first.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    pairs = pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("others"))
+
+    pairs = pairs.join(uses.toDF("tag_a", "videos_a", "broken_a"), "tag_a").join(uses.toDF("tag_b", "videos_b", "broken_b"), "tag_b")
+    both = F.col("others") + (F.col("broken_a") & F.col("broken_b")).cast("long")
+    lift = F.col("videos_both") * F.lit(float(videos)) / (F.col("videos_a").cast("double") * F.col("videos_b"))
+    return pairs.withColumn("videos_both", both).where(F.col("videos_both") >= min_videos).select(
+        "tag_a", "tag_b", "videos_both", "videos_a", "videos_b", lift.alias("lift")
+    )
+
+
 def trending_revisions(valid: DataFrame) -> DataFrame:
     """Each view count a snapshot had, in landing order, from valid rows with parsed ``views``.
 

@@ -361,6 +361,11 @@ def tag_trends(spark: SparkSession, folder: str) -> DataFrame:
     return movements.tag_trends(clean_rows(spark, folder))
 
 
+def tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that occur together in the same videos more often than chance, to suggest further tags."""
+    return movements.tag_pairs(clean_rows(spark, folder))
+
+
 def trending_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every correction of a snapshot's view count, written as a table, to restate reports as of any landing day."""
     path = new_work_dir(spark, "trending_revisions")
