@@ -87,11 +87,12 @@ LINEAGE = ["file_key", "ingestion_date"]
 
 
 def clean_columns(deduped: DataFrame, now: dt.datetime | None = None,
-                  keep_lineage: bool = False) -> DataFrame:
+                  keep_lineage: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, trimmed and measured columns of deduplicated valid rows, as ``trending_videos``.
 
     With ``keep_lineage`` the ``file_key`` and ``ingestion_date`` of each row
-    follow the 24 table columns, for upserts that rank copies by them.
+    follow the 24 table columns, for upserts that rank copies by them; columns
+    named in ``keep`` follow as they are.
     """
     trending_date = parse_trending_date("trending_date")
     tags = parse_tags("tags")
@@ -118,10 +119,17 @@ def clean_columns(deduped: DataFrame, now: dt.datetime | None = None,
             "month": F.month("parsed_date"),
         }
     )
-    columns = TRENDING_VIDEOS_COLUMNS + (LINEAGE if keep_lineage else [])
+    columns = TRENDING_VIDEOS_COLUMNS + (LINEAGE if keep_lineage else []) + list(keep)
     return df.drop("trending_date").withColumnRenamed("parsed_date", "trending_date").select(columns)
 
 
+def distinct_snapshots(raw: DataFrame) -> DataFrame:
+    """The copy that stays of each valid raw row, every value as delivered."""
+    counted = raw.withColumn("view_count", parse_integer("views", "bigint"))
+    valid = counted.where(F.col("video_id").isNotNull() & (F.col("view_count") >= 0))
+    return dedupe_trending_rows(valid, order=["ingestion_date", "file_key", "view_count"]).drop("view_count")
+
+
 def clean_trending(raw: DataFrame, now: dt.datetime | None = None, keep_lineage: bool = False) -> DataFrame:
     """Raw trending rows to the 24-column ``trending_videos`` table.
 
@@ -129,7 +137,4 @@ def clean_trending(raw: DataFrame, now: dt.datetime | None = None, keep_lineage:
     month.  ``now`` fixes ``processed_at``; by default it is the run time.
     Copies are compared as delivered, and only the one that stays is parsed.
     """
-    counted = raw.withColumn("view_count", parse_integer("views", "bigint"))
-    valid = counted.where(F.col("video_id").isNotNull() & (F.col("view_count") >= 0))
-    single = dedupe_trending_rows(valid, order=["ingestion_date", "file_key", "view_count"])
-    return clean_columns(cast_metrics(single), now, keep_lineage)
+    return clean_columns(cast_metrics(distinct_snapshots(raw)), now, keep_lineage)

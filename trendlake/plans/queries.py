@@ -35,6 +35,7 @@ from trendlake.functions import (
 )
 from trendlake.operators import activity, categories, clean, enrich, files, forecast, movements, ranking, recovery, reports, restatements
 from trendlake.operators.monitor import stage_row_counts as count_stages
+from trendlake.plans import increments
 from trendlake.schemas import FLAG_COLUMNS
 from trendlake.session import apply_recommended_conf, new_work_dir
 from trendlake.sources import inputs, json_files, tables
@@ -243,6 +244,17 @@ def enrich_trending(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, enriched_rows(spark, folder), "enriched_trending")
 
 
+def update_enriched_trending(spark: SparkSession, folder: str, first_update: str = "2024-02-20") -> DataFrame:
+    """What each landing day from ``first_update`` on changed, after updating the curated tables day by day."""
+    root = new_work_dir(spark, "updated-tables")
+    increments.land_by_day(spark, root, _raw(spark, folder), inputs.category_docs(spark, folder), first_update)
+    changes = increments.read_change_log(spark, root).where(F.col("change") >= first_update)
+    changes = changes.where(~F.col("change").startswith("before"))
+    return changes.select(
+        F.col("change").alias("ingestion_date"), "region", "trending_date", "rows_added", "rows_total", "top_video_id", "previous_top_video_id"
+    )
+
+
 # Categories ------------------------------------------------------------------
 
 
