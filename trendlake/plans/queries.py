@@ -35,7 +35,7 @@ from trendlake.functions import (
 )
 from trendlake.operators import activity, categories, clean, enrich, files, forecast, movements, ranking, recovery, reports, restatements
 from trendlake.operators.monitor import stage_row_counts as count_stages
-from trendlake.plans import increments
+from trendlake.plans import corrections, increments
 from trendlake.schemas import FLAG_COLUMNS
 from trendlake.session import apply_recommended_conf, new_work_dir
 from trendlake.sources import inputs, json_files, tables
@@ -255,6 +255,23 @@ def update_enriched_trending(spark: SparkSession, folder: str, first_update: str
     )
 
 
+def _landed_tables(spark: SparkSession, folder: str) -> str:
+    """The folder of curated tables that hold all raw rows and documents."""
+    root = new_work_dir(spark, "landed-tables")
+    increments.land_rows(spark, root, "everything", _raw(spark, folder), inputs.category_docs(spark, folder))
+    return root
+
+
+def withdraw_landed_files(spark: SparkSession, folder: str, first_day: str = "2024-01-08", last_day: str = "2024-01-14") -> DataFrame:
+    """The snapshots that files landed in the given days had supplied, after taking these files out of the curated tables."""
+    return corrections.withdraw_landed_days(spark, _landed_tables(spark, folder), _raw(spark, folder), first_day, last_day)
+
+
+def repair_video_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots whose damaged video id could be repaired, after loading them into the curated tables."""
+    return corrections.repair_video_ids(spark, _landed_tables(spark, folder), _raw(spark, folder))
+
+
 # Categories ------------------------------------------------------------------
 
 
