@@ -538,7 +538,39 @@ SELECT region, category_id, previous_day, previous_title, ingestion_date, catego
 FROM history WHERE previous_day IS NOT NULL AND previous_title IS DISTINCT FROM category_title"""
 
 #: Reference SQL of each job without a run-time column, by job name.
+_FIRST_COPY = """SELECT * FROM {rows} QUALIFY row_number() OVER (
+  PARTITION BY video_id, trending_date, region ORDER BY ingestion_date, file_key, views) = 1"""
+
+WITHDRAW_LANDED_FILES = f"""WITH {PARSED_ROWS.lstrip()},
+valid AS (SELECT * FROM parsed WHERE video_id IS NOT NULL AND views >= 0),
+remaining AS (SELECT * FROM valid WHERE ingestion_date NOT BETWEEN '2024-01-08' AND '2024-01-14'),
+old AS ({_FIRST_COPY.format(rows='valid')}),
+new AS ({_FIRST_COPY.format(rows='remaining')})
+SELECT old.video_id, old.trending_date, old.region, old.file_key AS old_file_key, old.views AS old_views,
+       new.file_key AS new_file_key, new.views AS new_views,
+       CASE WHEN new.video_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome
+FROM old LEFT JOIN new ON old.video_id = new.video_id AND old.region = new.region
+  AND old.trending_date IS NOT DISTINCT FROM new.trending_date
+WHERE old.ingestion_date BETWEEN '2024-01-08' AND '2024-01-14'"""
+
+REPAIR_VIDEO_IDS = f"""WITH {PARSED_ROWS.lstrip()},
+valid AS (SELECT * FROM parsed WHERE video_id IS NOT NULL AND views >= 0),
+named AS (
+  SELECT * REPLACE (split_part(substr(thumbnail_link, strpos(thumbnail_link, '/vi/') + 4), '/', 1) AS video_id)
+  FROM parsed WHERE (video_id IS NULL OR video_id = '#NAME?') AND views >= 0 AND regexp_matches(thumbnail_link, '/vi/[^/]*/')
+),
+repaired AS (SELECT * FROM named WHERE regexp_full_match(video_id, '[A-Za-z0-9_-]{{11}}')),
+single AS ({_FIRST_COPY.format(rows='repaired')})
+SELECT video_id, trending_date, region, views, ingestion_date, file_key,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM valid WHERE valid.video_id = single.video_id AND valid.region = single.region
+           AND valid.trending_date IS NOT DISTINCT FROM single.trending_date
+       ) THEN 'stored' ELSE 'added' END AS status
+FROM single"""
+
 BY_QUERY = {
+    "withdraw_landed_files": WITHDRAW_LANDED_FILES,
+    "repair_video_ids": REPAIR_VIDEO_IDS,
     "cast_metrics": CAST_METRICS,
     "parse_flags": PARSE_FLAGS,
     "filter_valid_rows": FILTER_VALID_ROWS,
