@@ -52,6 +52,11 @@ def documents(spark):
     )
 
 
+def test_a_first_load_moves_no_row_to_join_absent_tables(spark, work_dir):
+    plan = increments.unseen(spark, work_dir, landed(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_updates_by_day_equal_a_full_build(spark, work_dir):
     raw, docs = landed(spark), documents(spark)
     increments.land_by_day(spark, work_dir, raw, docs, "2024-01-16")
