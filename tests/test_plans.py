@@ -73,3 +73,13 @@ def test_upsert_reads_only_the_partitions_a_batch_touches(spark, work_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "trending_videos" in line]
     assert scans and all("PartitionFilters: [" in s and "PartitionFilters: []" not in s for s in scans)
     assert append_once(spark, batch, table) == 1
+
+
+def test_jobs_that_use_clean_rows_several_times_deduplicate_them_once(spark, work_dir):
+    from rows import raw_rows
+
+    rows = [{"video_id": video, "trending_date": f"24.{day}.01"} for video in "abc" for day in (15, 16)]
+    raw_rows(spark, *rows).write.parquet(f"{work_dir}/trend_rows.parquet")
+    for job in (queries.forecast_next_day_views,):
+        plan = job(spark, work_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "min(struct(" not in plan, job.__name__

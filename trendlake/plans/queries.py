@@ -87,6 +87,13 @@ def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return tables.read_table(spark, root, name).select(rows.columns)
 
 
+def _read_back(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh shared folder and read back, for jobs that use them several times."""
+    path = new_work_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Cleaning steps ------------------------------------------------------------
 
 
@@ -429,7 +436,7 @@ def active_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_next_day_views(spark: SparkSession, folder: str, split: dt.date = dt.date(2024, 2, 1)) -> DataFrame:
     """Forecast views of the next day for every video and day from ``split`` on, learned from the days before."""
-    return forecast.forecast_next_day_views(forecast.daily_views(clean_rows(spark, folder)), split)
+    return forecast.forecast_next_day_views(_read_back(spark, forecast.daily_views(clean_rows(spark, folder)), "daily-views"), split)
 
 
 def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
