@@ -80,6 +80,6 @@ def test_jobs_that_use_clean_rows_several_times_deduplicate_them_once(spark, wor
 
     rows = [{"video_id": video, "trending_date": f"24.{day}.01"} for video in "abc" for day in (15, 16)]
     raw_rows(spark, *rows).write.parquet(f"{work_dir}/trend_rows.parquet")
-    for job in (queries.forecast_next_day_views,):
+    for job in (queries.tag_pairs, queries.forecast_next_day_views):
         plan = job(spark, work_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "min(struct(" not in plan, job.__name__

@@ -399,7 +399,7 @@ def tag_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Tags that occur together in the same videos more often than chance, to suggest further tags."""
-    return movements.tag_pairs(clean_rows(spark, folder))
+    return movements.tag_pairs(_read_back(spark, clean_rows(spark, folder).select("video_id", "tags_array").distinct(), "video-tags"))
 
 
 def trending_revisions(spark: SparkSession, folder: str) -> DataFrame:
