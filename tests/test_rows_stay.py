@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+from rows import raw_rows
 from test_plans import executed_plan
+from trendlake.operators import clean
 from trendlake.sources import csv_files
 
 
+def test_only_rows_with_repeated_keys_are_compared(spark, work_dir):
+    copies = [
+        {"video_id": "a", "views": "7", "title": "late", "ingestion_date": "2024-01-17"}, {"video_id": "a", "views": "9"},
+        {"video_id": "b", "title": "same"}, {"video_id": "b", "title": "same"}, {"video_id": "b", "title": None},
+        {"video_id": "c", "trending_date": None}, {"video_id": "c", "trending_date": None, "region": "GB"}, {"video_id": "d"},
+    ]
+    raw_rows(spark, *copies).write.parquet(f"{work_dir}/rows")
+    rows = spark.read.parquet(f"{work_dir}/rows")
+    expected = sorted(map(str, clean.dedupe_trending_rows(rows).collect()))
+    assert len(expected) == 5
+    for most in (0, 10):
+        kept = clean.keep_one_copy(rows, max_repeated=most)
+        assert sorted(map(str, kept.select(clean.dedupe_trending_rows(rows).columns).collect())) == expected
+    assert "LeftAnti" in clean.clean_trending(rows)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
     for name, text in (("a", "x,y\n1,2\n3,4\n"), ("b", "y\n5\n")):
         (tmp_path / f"{name}.csv").write_text(text)
