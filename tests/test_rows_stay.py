@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from rows import raw_rows
 from test_plans import executed_plan
-from trendlake.operators import clean
-from trendlake.sources import csv_files
+from trendlake.operators import clean, enrich
+from trendlake.plans import queries
+from trendlake.sources import csv_files, tables
 
 
 def test_only_rows_with_repeated_keys_are_compared(spark, work_dir):
@@ -24,6 +27,26 @@ def test_only_rows_with_repeated_keys_are_compared(spark, work_dir):
     assert "LeftAnti" in clean.clean_trending(rows)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_enrichment_does_not_shuffle_rows_by_channel(spark, small):
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*channel_title", executed_plan(queries.enriched_rows(spark, small, [])))
+
+
+def test_channel_counts_joined_by_name_equal_the_broadcast_ones(spark):
+    titles = ["x", "x", None, None, None, ""]
+    rows = clean.clean_trending(raw_rows(spark, *[{"video_id": str(i), "channel_title": t} for i, t in enumerate(titles)]))
+    results = [
+        sorted(map(tuple, enrich.add_channel_trending_count(rows, most).select("video_id", "channel_trending_count").collect()))
+        for most in (0, enrich.MAX_CHANNELS)
+    ]
+    assert results[0] == results[1] and results[0][0] == ("0", 2)
+
+
+def test_ranked_rows_are_written_from_where_they_are(spark, work_dir):
+    rows = spark.createDataFrame([("US", 1), ("US", 2)], "region string, category_id int").repartition(2, "category_id")
+    tables.replace_table(rows.sortWithinPartitions("region"), work_dir, "category_mapping", clustered=True)
+    assert tables.read_table(spark, work_dir, "category_mapping").count() == 2
+
+
 def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
     for name, text in (("a", "x,y\n1,2\n3,4\n"), ("b", "y\n5\n")):
         (tmp_path / f"{name}.csv").write_text(text)
