@@ -9,6 +9,7 @@ from compare import canonical
 from rows import category_doc, docs_frame, item, raw_rows
 from trendlake.operators import categories, clean, enrich, reports
 from trendlake.plans import corrections, increments
+from trendlake.session import small_table
 from trendlake.sources import changes, compaction, tables
 
 RUN_TIMES = ("processed_at", "enriched_at", "computed_at")
@@ -148,3 +149,15 @@ def test_small_files_are_merged_without_changing_rows(spark, work_dir):
     merged = files()
     compaction.compact_table(spark, work_dir, "trending_videos")
     assert files() == merged
+
+
+def test_waiting_days_are_cleaned_once_and_small_tables_start_no_python(spark, work_dir, monkeypatch):
+    raw, docs = landed(spark), documents(spark)
+    cleaned = []
+    clean_columns = clean.clean_columns
+    monkeypatch.setattr(clean, "clean_columns", lambda *args, **kwargs: cleaned.append(1) or clean_columns(*args, **kwargs))
+    # The first load, then three landing days.
+    increments.land_by_day(spark, work_dir, raw, docs, "2024-01-16")
+    assert len(cleaned) == 2
+    plan = small_table(spark, [("a", None)], "name string, day date")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("LocalRelation")
