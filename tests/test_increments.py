@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import canonical
 from rows import category_doc, docs_frame, item, raw_rows
-from trendlake.operators import categories, clean, enrich, reports
+from trendlake.operators import categories, clean, enrich, reports, upsert
 from trendlake.plans import corrections, increments
 from trendlake.session import small_table
 from trendlake.sources import changes, compaction, tables
@@ -161,3 +161,15 @@ def test_waiting_days_are_cleaned_once_and_small_tables_start_no_python(spark, w
     assert len(cleaned) == 2
     plan = small_table(spark, [("a", None)], "name string, day date")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("LocalRelation")
+
+
+def test_rows_that_are_stored_already_are_found_by_their_keys(spark, work_dir):
+    path = tables.table_path(work_dir, "trending_videos")
+    first = raw_rows(spark, {}, {"video_id": "v2"}, {"video_id": "v2", "views": "7"}, {"video_id": "v3", "trending_date": "bad"})
+    later = raw_rows(spark, {}, {"video_id": "v3", "trending_date": None}, {"video_id": "v4"}, {"video_id": "v4", "views": "5"}, {"video_id": "v5"})
+    batches = [clean.clean_trending(raw, keep_lineage=True) for raw in (first, later)]
+    assert [upsert.append_once(spark, batch, path) for batch in batches] == [3, 2]
+    assert [upsert.append_once(spark, batch, path) for batch in batches] == [0, 0]
+    rows = clean.clean_trending(later, keep_lineage=True)
+    plan = upsert.new_rows(rows, tables.read_table(spark, work_dir, "trending_videos"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("LocalRelation <empty>")
