@@ -151,6 +151,22 @@ def test_small_files_are_merged_without_changing_rows(spark, work_dir):
     assert files() == merged
 
 
+def test_merging_files_shuffles_no_row(spark, work_dir, monkeypatch):
+    rows = clean.clean_columns(clean.cast_metrics(raw_rows(spark, {}, {"video_id": "v2"}, {"region": "GB"})))
+    path = tables.table_path(work_dir, "trending_videos")
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("year", "month", "region").parquet(path)
+    stage, plans = changes.TableChange.stage_merged, []
+
+    def staged(self, merged, *names):
+        plans.extend(frame._jdf.queryExecution().executedPlan().toString() for frame in merged)
+        stage(self, merged, *names)
+
+    monkeypatch.setattr(changes.TableChange, "stage_merged", staged)
+    compaction.compact_table(spark, work_dir, "trending_videos")
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_waiting_days_are_cleaned_once_and_small_tables_start_no_python(spark, work_dir, monkeypatch):
     raw, docs = landed(spark), documents(spark)
     cleaned = []

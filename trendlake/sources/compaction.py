@@ -2,6 +2,7 @@
 
 Only partitions with more files than their size needs are rewritten, through a
 staged change (:mod:`trendlake.sources.changes`), so a stop loses and doubles no row.
+One task reads the small files of each merged file and writes it; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.upsert import partition_tag
 from trendlake.schemas import TABLE_PARTITIONS
-from trendlake.sources.changes import FILE_SLOT, TableChange, finish_pending
+from trendlake.session import small_table
+from trendlake.sources.changes import TableChange, finish_pending
 from trendlake.sources.tables import read_table
 
 #: Size a merged file should reach, in bytes.
@@ -43,18 +45,15 @@ def compact_table(spark: SparkSession, root: str, name: str, target_bytes: int =
         crowded = [(key, needed[key]) for key, (_, _, files, _) in current.items() if files > needed[key]]
         if not crowded:
             break
-        slots = F.broadcast(spark.createDataFrame(crowded, "tag string, slots int"))
-        rows = read_table(spark, root, name).where(tag.isin([key for key, _ in crowded])).withColumn("tag", tag)
-        slot = F.floor(F.rand(7) * F.col("slots")).cast("int")
-        rows = rows.join(slots, "tag").withColumn(FILE_SLOT, slot).drop("tag", "slots")
+        rows = read_table(spark, root, name)
         change = TableChange(spark, root, f"compaction {name} {uuid.uuid4().hex[:12]}")
-        change.stage(rows, name, partitions)
+        change.stage_merged([rows.where(tag == key).coalesce(files) for key, files in crowded], name, partitions)
         change.commit()
         current = _listed(spark, root, name, partitions)
     report = [(*values, current[key][1], first[key][2], current[key][2]) for key, (values, _, _, _) in first.items()]
     types = dict(read_table(spark, root, name).dtypes)
-    return spark.createDataFrame(
-        report, ", ".join(f"{c} {types[c]}" for c in partitions) + ", row_count bigint, files_before bigint, files_after bigint"
+    return small_table(
+        spark, report, ", ".join(f"{c} {types[c]}" for c in partitions) + ", row_count bigint, files_before bigint, files_after bigint"
     )
 
 
