@@ -189,3 +189,9 @@ def test_rows_that_are_stored_already_are_found_by_their_keys(spark, work_dir):
     rows = clean.clean_trending(later, keep_lineage=True)
     plan = upsert.new_rows(rows, tables.read_table(spark, work_dir, "trending_videos"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("LocalRelation <empty>")
+
+
+def test_rows_that_lie_by_partition_are_staged_from_where_they_are(spark, work_dir):
+    rows = spark.range(30).selectExpr("id", "id % 2 AS half").repartition(3)
+    change = changes.TableChange(spark, work_dir, "made up")
+    assert len(change.stage(rows, "numbers", ["half"], clustered=True).inputFiles()) == 3
