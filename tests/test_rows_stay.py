@@ -53,3 +53,11 @@ def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
     headers = csv_files.file_headers(spark, str(tmp_path), str(tmp_path), 2)
     assert sorted(map(tuple, headers.collect())) == [("a.csv", ["x", "y"], 2), ("b.csv", ["y", None], 1)]
     assert "SortAggregate" not in executed_plan(headers)
+
+
+def test_lines_of_csv_files_meet_their_headers_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("views,video_id\n7,v1\n")
+    (tmp_path / "b.csv").write_text("video_id,views\nv2,8\n")
+    rows = csv_files.read_csv_by_header(spark, str(tmp_path))
+    assert {(row.video_id, row.views, row.title) for row in rows.collect()} == {("v1", "7", None), ("v2", "8", None)}
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().toString()
