@@ -61,3 +61,10 @@ def test_lines_of_csv_files_meet_their_headers_without_a_shuffle(spark, tmp_path
     rows = csv_files.read_csv_by_header(spark, str(tmp_path))
     assert {(row.video_id, row.views, row.title) for row in rows.collect()} == {("v1", "7", None), ("v2", "8", None)}
     assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().toString()
+
+
+def test_landed_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    rows = raw_rows(spark, *[{"video_id": f"v{k}"} for k in range(6)]).repartition(2, "video_id")
+    csv_files.write_landed_csv(rows, str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*.csv.gz"))) == 2
+    assert {row.video_id for row in csv_files.read_landed_csv(spark, str(tmp_path)).collect()} == {f"v{k}" for k in range(6)}
