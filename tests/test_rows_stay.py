@@ -8,6 +8,7 @@ from rows import raw_rows
 from test_plans import executed_plan
 from trendlake.operators import clean, enrich
 from trendlake.plans import queries
+from trendlake.session import apply_recommended_conf
 from trendlake.sources import csv_files, tables
 
 
@@ -68,3 +69,16 @@ def test_landed_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
     csv_files.write_landed_csv(rows, str(tmp_path))
     assert len(list(tmp_path.rglob("part-*.csv.gz"))) == 2
     assert {row.video_id for row in csv_files.read_landed_csv(spark, str(tmp_path)).collect()} == {f"v{k}" for k in range(6)}
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / f"{k}").mkdir()
+        (tmp_path / f"{k}" / "a.csv").write_text("video_id\nv\n")
+    apply_recommended_conf(spark)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    spark.read.options(**csv_files.CSV_FILES).text(str(tmp_path))
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(stage).numTasks <= 16 for stage in stages)
