@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from rows import raw_rows
 from test_plans import executed_plan
 from trendlake.operators import clean, enrich
-from trendlake.plans import queries
-from trendlake.session import apply_recommended_conf
+from trendlake.plans import daily_etl, queries
+from trendlake.session import apply_recommended_conf, shared_root
 from trendlake.sources import csv_files, tables
 
 
@@ -82,3 +83,15 @@ def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert stages and all(tracker.getStageInfo(stage).numTasks <= 16 for stage in stages)
+
+
+def kept_folders(spark, name):
+    return set(Path(shared_root(spark).removeprefix("file:")).glob(f"trendlake-{name}-*"))
+
+
+def test_cleaning_landed_files_leaves_no_copy_of_their_rows(spark, work_dir):
+    csv_files.write_landed_csv(raw_rows(spark, {"video_id": "v1"}), work_dir)
+    before = kept_folders(spark, "landed-rows")
+    daily_etl.clean_step(spark, work_dir, f"{work_dir}/tables", None)
+    assert tables.read_table(spark, f"{work_dir}/tables", "trending_videos").count() == 1
+    assert kept_folders(spark, "landed-rows") == before
