@@ -8,6 +8,7 @@ from pathlib import Path
 from rows import raw_rows
 from test_plans import executed_plan
 from trendlake.operators import clean, enrich
+from trendlake.operators.upsert import append_once
 from trendlake.plans import daily_etl, queries
 from trendlake.session import apply_recommended_conf, shared_root
 from trendlake.sources import csv_files, tables
@@ -95,3 +96,9 @@ def test_cleaning_landed_files_leaves_no_copy_of_their_rows(spark, work_dir):
     daily_etl.clean_step(spark, work_dir, f"{work_dir}/tables", None)
     assert tables.read_table(spark, f"{work_dir}/tables", "trending_videos").count() == 1
     assert kept_folders(spark, "landed-rows") == before
+
+
+def test_appending_a_batch_leaves_no_copy_of_it(spark, work_dir):
+    before = kept_folders(spark, "clean-batch")
+    assert append_once(spark, clean.clean_trending(raw_rows(spark, {"video_id": "v1"}), keep_lineage=True), f"{work_dir}/table") == 1
+    assert kept_folders(spark, "clean-batch") == before

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from trendlake.functions import date_of_key, region_of_key
 from trendlake.operators import categories, files
 from trendlake.operators.recovery import missed_files
-from trendlake.operators.upsert import append_once, read_table_or_none
+from trendlake.operators.upsert import read_table_or_none
 from trendlake.session import apply_recommended_conf, new_work_dir
 from trendlake.sources import csv_files, json_files, tables
 from trendlake.streaming.categories import add_documents, rebuild_categories
-from trendlake.streaming.trending import clean_files
+from trendlake.streaming.trending import append_files
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,7 @@ def process_files(spark: SparkSession, taken: list[Row], root: str, tables_root:
     csv_paths = [f"{root}/{row.object_key}" for row in taken if row.file_type == "csv"]
     json_paths = [f"{root}/{row.object_key}" for row in taken if row.file_type == "json"]
     if csv_paths:
-        append_once(spark, clean_files(spark, root, csv_paths), tables.table_path(tables_root, "trending_videos"))
+        append_files(spark, root, csv_paths, tables.table_path(tables_root, "trending_videos"))
     if json_paths:
         bodies = spark.read.text([csv_files.literal_path(path) for path in json_paths], wholetext=True)
         docs = json_files.documents_of(bodies, root)
